@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_format_class
 from tillwise.functions.text import is_marker_or_null
+from tillwise.operators.cleaning import row_hash
 
 
 def duplicate_key_rows(df: DataFrame, key: str, count_name: str = "key_rows") -> DataFrame:
@@ -141,5 +142,7 @@ def repeated_groups(df: DataFrame, columns: list[str], order: list[str], extra:
     Each group reports its first row by ``order`` and the ``extra`` aggregates.
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    grouped = df.groupBy(*columns).agg(first, F.count(F.lit(1)).alias("copies"), *[v.alias(k) for k, v in extra.items()])
-    return grouped.where(F.col("copies") > 1)
+    grouped = df.groupBy(row_hash(columns).alias("_h"), *columns).agg(
+        first, F.count(F.lit(1)).alias("copies"), *[v.alias(k) for k, v in extra.items()]
+    )
+    return grouped.where(F.col("copies") > 1).drop("_h")

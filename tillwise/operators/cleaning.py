@@ -37,15 +37,29 @@ def first_copies(df: DataFrame, columns: list[str], order: list[str], copies: st
     """One row per distinct value of ``columns`` (NULL equals NULL), carrying the first copy's ``order`` columns.
 
     This is an aggregate, not a window: each task collapses its repeats before the
-    shuffle and no group is ever sorted or buffered, so a row repeated millions of
-    times costs no more than one. ``copies`` counts the rows of the group.
+    shuffle and no group is ever buffered, so a row repeated millions of times costs
+    no more than one. ``copies`` counts the rows of the group.
+
+    The first copy's lineage is a struct, which makes Spark aggregate by sorting; the
+    grouping therefore leads with a 64-bit hash of the row, so the sort runs on an
+    exact long prefix (radix sort) and string columns are compared only on a tie.
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return df.groupBy(*columns).agg(first, F.count(F.lit(1)).alias(copies)).select(
-        *columns, *[F.col(f"_first.{c}").alias(c) for c in order], copies
+    return (
+        df.groupBy(row_hash(columns).alias("_h"), *columns)
+        .agg(first, F.count(F.lit(1)).alias(copies))
+        .select(*columns, *[F.col(f"_first.{c}").alias(c) for c in order], copies)
     )
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the values of ``columns`` that tells NULL from any value."""
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
 def normalize_keys(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Upper-case join keys. White space is kept: a trailing space stays a different key."""
     return df.withColumns({c: F.upper(F.col(c)) for c in columns})

@@ -89,3 +89,4 @@ def test_parse_money_text(spark, raw, want):
 @pytest.mark.parametrize("raw, want", [("N/A", None), ("n/a", None), ("", None), ("NA", None), (" N/A", " N/A"), ("x", "x")])
 def test_markers_match_exactly_before_trimming(spark, raw, want):
     assert one(spark, null_if_marker, raw) == want
+

@@ -35,8 +35,15 @@ MISSING_MARKERS: tuple[str, ...] = (
     "null",
 )
 
-# Leading or trailing runs of Unicode white space (the White_Space property).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property, stripped from both ends of
+# labels and numbers: tab to carriage return, space, next line, no-break space,
+# ogham space, the en quad to hair space block, line and paragraph separators,
+# narrow no-break, medium mathematical and ideographic spaces.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A maximal run of letters, or a maximal run of anything else.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
@@ -59,7 +66,7 @@ def is_marker_or_null(c: Column | str, markers: tuple[str, ...] = MISSING_MARKER
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove Unicode white space (tabs, no-break and ideographic spaces too) at both ends."""
-    return F.regexp_replace(_col(c), F.lit(_EDGE_SPACE), F.lit(""))
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
@@ -69,9 +76,10 @@ def title_case(c: Column | str) -> Column:
     they are, so ``walk-in`` becomes ``Walk-In`` and an inner double space survives.
     Spark's ``initcap`` splits on spaces only and does not strip tabs, hence this form.
     """
+    c = _col(c)
     runs = F.regexp_extract_all(strip_unicode(c), F.lit(_LETTER_RUNS), 1)
     cased = F.transform(
         runs,
         lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.when(c.isNotNull(), F.array_join(cased, ""))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_format_class
-from tillwise.functions.text import is_marker_or_null
+from tillwise.functions.text import is_marker_or_null, strip_unicode
 from tillwise.operators.cleaning import row_hash
 
 
@@ -90,7 +90,7 @@ def date_format_profile(df: DataFrame, column: str) -> DataFrame:
 
 def supplier_variants(df: DataFrame, column: str = "supplier") -> DataFrame:
     """Spellings that differ only in case, surrounding space or a final full stop, grouped by a key."""
-    key = F.regexp_replace(F.regexp_replace(F.lower(F.col(column)), r"(?U)^\s+|\s+$", ""), r"\.$", "")
+    key = F.regexp_replace(strip_unicode(F.lower(F.col(column))), r"\.$", "")
     counts = (
         df.where(F.col(column).isNotNull())
         .groupBy(key.alias("supplier_key"), F.col(column).alias("variant"))

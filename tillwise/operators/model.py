@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES, PRODUCT_COLUMNS, STORE_COLUMNS
+from tillwise.operators.cleaning import row_hash
 
 LABELS = ("payment_method", "channel", "customer_type")
 
@@ -48,16 +49,39 @@ def key_counts(df: DataFrame, key: str, name: str = "key_rows") -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Non-NULL key values on two or more rows, with a true ``flag`` column for joining back."""
+    """Key values on two or more rows, with a true ``flag`` column for joining back.
+
+    The NULL group is kept here (an equi-join never matches it) on purpose: with no
+    filter to push down, this branch's plan below the grouping is identical to the
+    rows' own plan, so Spark reuses that exchange instead of scanning twice.
+    """
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(key, F.lit(True).alias(flag))
     )
 
 
+def conflicting_keys(df: DataFrame, key: str, columns: list[str], flag: str) -> DataFrame:
+    """Non-NULL key values whose rows hold two or more distinct contents over ``columns``.
+
+    Equivalent to "the key is on two or more rows once exact repeats are removed",
+    without removing them: per key, the minimum and maximum of two independent
+    64- and 32-bit row hashes differ exactly when the contents differ (up to a
+    simultaneous collision of both hashes). The buffers are fixed-width, so this is
+    a hash aggregate whose shuffle carries one small row per key and task.
+    """
+    h1 = row_hash(columns)
+    h2 = F.hash(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in columns], *[F.col(c).isNull() for c in columns])
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(h1).alias("_h1a"), F.max(h1).alias("_h1b"), F.min(h2).alias("_h2a"), F.max(h2).alias("_h2b")
+    )
+    return per_key.where((F.col("_h1a") != F.col("_h1b")) | (F.col("_h2a") != F.col("_h2b"))).select(
+        key, F.lit(True).alias(flag)
+    )
+
+
 def checked_stores(dim_store: DataFrame) -> DataFrame:
     """Store dimension rows with the reasons, if any, that keep each one out of the model."""
     dup = repeated_keys(dim_store, "store_id", "_dup")
@@ -92,15 +116,19 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") > 0)
 
 
-def checked_sales(clean: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+def checked_sales(
+    clean: DataFrame, store_ids: DataFrame, product_ids: DataFrame, repeated_ids: DataFrame | None = None
+) -> DataFrame:
     """Clean sales rows with the sorted codes of every model rule they break.
 
     ``store_ids`` and ``product_ids`` hold the accepted dimension keys, each once.
-    The store list is small and is broadcast by the adaptive planner from its real
-    size; the product join and the repeated-id join are planned from run-time sizes
-    too, with skewed partitions split.
+    ``repeated_ids`` (transaction ids on two or more clean rows, flagged ``_dup_id``)
+    may be computed upstream, e.g. by ``conflicting_keys`` on the raw rows; by default
+    it is counted from ``clean``. The store list is small and is broadcast by the
+    adaptive planner from its real size; the product join and the repeated-id join
+    are planned from run-time sizes too, with skewed partitions split.
     """
-    dup = repeated_keys(clean, "transaction_id", "_dup_id")
+    dup = repeated_ids if repeated_ids is not None else repeated_keys(clean, "transaction_id", "_dup_id")
     stores = store_ids.select("store_id", F.lit(True).alias("_store_ok"))
     products = product_ids.select("product_id", F.lit(True).alias("_product_ok"))
     df = (

@@ -11,10 +11,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.contracts import CLEAN_SALES_COLUMNS
+from tillwise.contracts import CLEAN_SALES_COLUMNS, SALES_BUSINESS_COLUMNS
 from tillwise.operators import model
 from tillwise.operators.reports import usable_sales
 from tillwise.plans import cleaning
+from tillwise.session import join_path, new_run_dir
 from tillwise.sources.raw import read_raw
 
 
@@ -81,11 +82,35 @@ class RetailFrames:
     def accepted_products(self) -> DataFrame:
         return model.accepted(self.product_checked)
 
+    @cached_property
+    def stored_clean_sales(self) -> DataFrame:
+        """Clean sales written once as a table under the shared folder and read back.
+
+        Jobs that write the model read the clean rows several times (rows, repeated
+        ids, rejects with lineage); reading a stored copy replaces repeated scans and
+        de-duplicating shuffles of the raw sales, and cuts the lineage.
+        """
+        path = join_path(new_run_dir(self.spark, "clean-sales"), "clean_sales")
+        self.clean_sales.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def repeated_transaction_ids(self) -> DataFrame:
+        """Transaction ids on two or more clean sales rows, found from the raw rows.
+
+        Reading the raw rows again costs a column scan and a shuffle of one small row
+        per id, instead of a second de-duplication of every row.
+        """
+        rows = cleaning.nulled_sales(self.raw_sales).where(~F.col("blank"))
+        return model.conflicting_keys(rows, "transaction_id", list(SALES_BUSINESS_COLUMNS), "_dup_id")
+
     # fact
     @cached_property
     def sales_checked(self) -> DataFrame:
         """Clean sales (with lineage) and the reasons each breaks the model rules."""
-        return model.checked_sales(self.clean_sales, self.accepted_stores, self.accepted_products)
+        return model.checked_sales(
+            self.clean_sales, self.accepted_stores, self.accepted_products, self.repeated_transaction_ids
+        )
 
     @cached_property
     def fact(self) -> DataFrame:

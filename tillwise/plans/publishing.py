@@ -209,7 +209,7 @@ def check_model(f: RetailFrames, folder: str) -> CheckedModel:
     f.product_checked.write.mode("overwrite").parquet(join_path(folder, "products"))
     stores = spark.read.parquet(join_path(folder, "stores"))
     products = spark.read.parquet(join_path(folder, "products"))
-    sales = model.checked_sales(f.clean_sales, model.accepted(stores), model.accepted(products))
+    sales = model.checked_sales(f.stored_clean_sales, model.accepted(stores), model.accepted(products))
     sales.write.mode("overwrite").parquet(join_path(folder, "sales"))
     checked = CheckedModel(spark, folder)
     summary = model.violation_summary(checked.read("sales"), stores, products)
@@ -426,6 +426,10 @@ class MaterializedFrames(RetailFrames):
     def clean_sales_rows(self) -> DataFrame:  # type: ignore[override]
         return self.spark.read.parquet(join_path(self._clean, "sales"))
 
+    @property
+    def stored_clean_sales(self) -> DataFrame:  # type: ignore[override]
+        return self.clean_sales
+
 
 def read_output(spark: SparkSession, location: str) -> DataFrame:
     """A run output: Parquet, or a CSV export (``csv:`` prefix) read as text with its header."""

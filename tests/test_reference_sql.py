@@ -13,6 +13,7 @@ JOBS = {}
 for module in (auditing, modelling, reporting):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
+JOBS["lookup_inventory_rows"] = auditing.lookup_inventory_rows
 
 
 def _norm(v):

@@ -122,3 +122,13 @@ def test_append_missing_is_idempotent(spark, fx, tmp_path):
     inv.where(F.col("stock_on_hand").isNotNull()).write.parquet(target)
     assert publishing.append_missing(spark, target, inv, "product_id") == 5
     assert publishing.append_missing(spark, target, inv, "product_id") == 5
+
+
+def test_approx_distinct_profile_is_within_five_percent(spark, small_dir):
+    exact = auditing.clean_sales_export(spark, small_dir)
+    got = {r["column_name"]: r for r in auditing.approx_distinct_profile(spark, small_dir).collect()}
+    for c in auditing.SALES_CLEAN_VALUE_COLUMNS:
+        n = exact.where(F.col(c).isNotNull()).count()
+        d = exact.select(c).where(F.col(c).isNotNull()).distinct().count()
+        assert got[c]["non_null_rows"] == n
+        assert abs(got[c]["approx_distinct"] - d) <= 0.05 * d

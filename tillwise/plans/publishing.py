@@ -556,3 +556,43 @@ def rerun_fingerprints(spark: SparkSession, folder: str, output: str, on_step=No
             last = err
             time.sleep(0.1)
     raise RuntimeError(f"run did not finish after {attempts} attempts") from last
+
+
+# ------------------------------------------------------------------ repair loop
+def repair_until_reconciled(
+    spark: SparkSession,
+    source: DataFrame,
+    target_path: str,
+    key: str,
+    max_rounds: int = 5,
+) -> list[tuple[int, int, int, int, int]]:
+    """Reconcile a loaded table with its source per key and append lost rows until they match.
+
+    Each round compares row counts per key (NULL-safe); for the keys that differ, the
+    rows the source holds more often than the target (a multiset difference, limited
+    to those keys) are materialised and appended. The target is never rewritten.
+    Returns (round, source_rows, loaded_rows, differing_keys, appended_rows) per round;
+    the last round has no differing key, or the loop stops after ``max_rounds``.
+    """
+    source_rows = source.count()
+    rounds = []
+    for number in range(1, max_rounds + 1):
+        target = spark.read.parquet(target_path)
+        loaded_rows = target.count()
+        differing = validation.reconcile_counts(source, target, key).select(key).persist()
+        n_keys = differing.count()
+        if n_keys == 0:
+            differing.unpersist()
+            rounds.append((number, source_rows, loaded_rows, 0, 0))
+            break
+        keys = differing.withColumnRenamed(key, "_k")
+        in_keys_src = source.join(keys, source[key].eqNullSafe(keys["_k"]), "left_semi")
+        in_keys_tgt = target.join(keys, target[key].eqNullSafe(keys["_k"]), "left_semi")
+        lost = in_keys_src.select(*target.columns).exceptAll(in_keys_tgt.select(*target.columns))
+        staged = join_path(target_path + "_lost", f"round-{number}-{uuid.uuid4().hex[:8]}")
+        lost.write.parquet(staged)
+        appended = spark.read.parquet(staged)
+        appended.write.mode("append").parquet(target_path)
+        differing.unpersist()
+        rounds.append((number, source_rows, loaded_rows, n_keys, appended.count()))
+    return rounds

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.reports import incomplete_condition
@@ -41,8 +41,11 @@ def gap_rates(features: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.sum("label").cast("bigint").alias("incomplete_rows")
         ).withColumn("feature", F.lit(c))
         parts = part if parts is None else parts.unionByName(part)
-    overall = features.agg((F.sum("label") / F.count(F.lit(1))).alias("_overall"))
-    return parts.crossJoin(overall).select(
+    # every feature's values cover all rows, so its per-value sums give the totals;
+    # this window runs over the aggregated per-value rows, not over sales rows
+    by_feature = Window.partitionBy("feature")
+    overall = F.sum("incomplete_rows").over(by_feature) / F.sum("rows").over(by_feature)
+    return parts.withColumn("_overall", overall).select(
         "feature",
         "value",
         "rows",

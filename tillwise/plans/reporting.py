@@ -141,22 +141,25 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the store, category and channel reports add up to the same usable totals."""
     f = RetailFrames(spark, folder)
-    totals = f.usable.agg(
-        F.count(F.lit(1)).alias("usable_transactions"),
-        F.coalesce(F.sum("line_revenue"), F.lit(0)).cast(reports.REVENUE).alias("usable_revenue"),
-    )
-
-    def sums(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(
-            F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("bigint").alias(f"{prefix}_transactions"),
-            F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast(reports.REVENUE).alias(f"{prefix}_revenue"),
+    def figures(df: DataFrame, prefix: str, count: F.Column, revenue: F.Column) -> DataFrame:
+        return df.agg(count.cast("bigint").alias("n"), revenue.cast(reports.REVENUE).alias("r")).select(
+            F.lit(prefix).alias("source"), "n", "r"
         )
 
-    store = sums(reports.revenue_by_store(f.usable, f.accepted_stores), "store")
-    category = sums(reports.revenue_by_category(f.usable, f.accepted_products), "category")
-    channel = sums(reports.revenue_by_channel(f.usable), "channel")
-    # Four one-row aggregates side by side.
-    row = totals.crossJoin(store).crossJoin(category).crossJoin(channel)
+    n_rows, revenue = F.count(F.lit(1)), F.coalesce(F.sum("line_revenue"), F.lit(0))
+    n_sum, r_sum = F.coalesce(F.sum("transaction_count"), F.lit(0)), F.coalesce(F.sum("gross_revenue"), F.lit(0))
+    parts = (
+        figures(f.usable, "usable", n_rows, revenue)
+        .unionByName(figures(reports.revenue_by_store(f.usable, f.accepted_stores), "store", n_sum, r_sum))
+        .unionByName(figures(reports.revenue_by_category(f.usable, f.accepted_products), "category", n_sum, r_sum))
+        .unionByName(figures(reports.revenue_by_channel(f.usable), "channel", n_sum, r_sum))
+    )
+    # four one-row results folded into one row by a single aggregate
+    pick = {}
+    for prefix in ("usable", "store", "category", "channel"):
+        pick[f"{prefix}_transactions"] = F.max(F.when(F.col("source") == prefix, F.col("n")))
+        pick[f"{prefix}_revenue"] = F.max(F.when(F.col("source") == prefix, F.col("r")))
+    row = parts.agg(*[v.alias(k) for k, v in pick.items()])
     agree = (
         (F.col("usable_transactions") == F.col("store_transactions"))
         & (F.col("usable_transactions") == F.col("category_transactions"))

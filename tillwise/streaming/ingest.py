@@ -46,6 +46,11 @@ NULL_COUNT_COLUMNS = [
     "channel",
     "customer_type",
 ]
+LEDGER_SCHEMA = (
+    "batch long, raw_rows long, blank_rows long, duplicate_rows long, clean_rows long, negative_rows long, "
+    "too_late_rows long, max_exported_at timestamp, "
+    + ", ".join(f"null_{c} long" for c in NULL_COUNT_COLUMNS)
+)
 # A store-day stays open for rows landing less than this many days after it starts.
 STORE_DAY_OPEN_DAYS = 8
 
@@ -126,7 +131,7 @@ class SalesIngest:
         # Drop rows already kept by an earlier batch.
         seen = self._history("seen", batch_id)
         if seen is not None:
-            probe = F.broadcast(groups.select(*keys))
+            probe = groups.select(*keys)
             hits = seen.select(*keys).join(probe, _null_safe_match(seen, probe, keys), "left_semi")
             groups = groups.join(hits, _null_safe_match(groups, hits, keys), "left_anti")
         self._step(batch_id, "dedup")
@@ -137,13 +142,7 @@ class SalesIngest:
         self._step(batch_id, "clean")
         clean = spark.read.parquet(join_path(self.path("clean_sales"), f"batch_id={batch_id}"))
 
-        # Ledger row and null counts of this batch.
-        kept_counts = clean.agg(
-            F.count(F.lit(1)).alias("clean_rows"),
-            F.count_if("flag_negative_quantity").cast("bigint").alias("negative_rows"),
-            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in NULL_COUNT_COLUMNS],
-        )
-        # Store-day revenue: rows counted while their day is open.
+        # Store-day revenue counts rows while their day is open.
         opens = _utc_midnight_micros(F.col("txn_date"))
         landed = F.unix_micros("exported_at")
         eligible = (
@@ -154,18 +153,28 @@ class SalesIngest:
             & F.col("txn_date").isNotNull()
         )
         on_time = landed < opens + F.lit(STORE_DAY_OPEN_DAYS * 86_400_000_000)
-        late = clean.agg(F.count_if(eligible & ~on_time).cast("bigint").alias("too_late_rows"))
-        ledger = counts.crossJoin(kept_counts).crossJoin(late).select(
-            F.lit(batch_id).cast("long").alias("batch"),
-            "raw_rows",
-            "blank_rows",
-            (F.col("raw_rows") - F.col("blank_rows") - F.col("clean_rows")).alias("duplicate_rows"),
-            "clean_rows",
-            "negative_rows",
-            "too_late_rows",
-            "max_exported_at",
-            *[f"null_{c}" for c in NULL_COUNT_COLUMNS],
+        # Ledger row and null counts of this batch.
+        kept_counts = clean.agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_if("flag_negative_quantity").cast("bigint").alias("negative_rows"),
+            F.count_if(eligible & ~on_time).cast("bigint").alias("too_late_rows"),
+            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in NULL_COUNT_COLUMNS],
         )
+        # two one-row aggregates of this batch, combined on the driver as plain numbers
+        head = counts.collect()[0].asDict()
+        kept_row = kept_counts.collect()[0].asDict()
+        ledger_row = {
+            "batch": batch_id,
+            "raw_rows": head["raw_rows"],
+            "blank_rows": head["blank_rows"],
+            "duplicate_rows": head["raw_rows"] - head["blank_rows"] - kept_row["clean_rows"],
+            "clean_rows": kept_row["clean_rows"],
+            "negative_rows": kept_row["negative_rows"],
+            "too_late_rows": kept_row["too_late_rows"],
+            "max_exported_at": head["max_exported_at"],
+            **{f"null_{c}": kept_row[f"null_{c}"] for c in NULL_COUNT_COLUMNS},
+        }
+        ledger = spark.createDataFrame([ledger_row], LEDGER_SCHEMA)
         self._write(ledger, "ledger", batch_id)
         partials = (
             clean.where(eligible & on_time)
@@ -182,14 +191,17 @@ class SalesIngest:
         """Emit store-days whose window has passed the newest landing time, each once."""
         spark = self.spark
         ledger = spark.read.parquet(self.path("ledger")).where(F.col("batch_id") <= batch_id)
-        watermark = ledger.agg(F.max("max_exported_at").alias("wm"))
+        newest = ledger.agg(F.max("max_exported_at").alias("wm")).collect()[0]["wm"]
         partials = spark.read.parquet(self.path("store_day_partials")).where(F.col("batch_id") <= batch_id)
         closes = _utc_midnight_micros(F.col("txn_date")) + F.lit(STORE_DAY_OPEN_DAYS * 86_400_000_000)
         totals = partials.groupBy("store_id", "txn_date").agg(
             F.sum("transaction_count").cast("bigint").alias("transaction_count"),
             F.sum("gross_revenue").cast(REVENUE).alias("gross_revenue"),
         )
-        closed = totals.crossJoin(watermark).where(closes <= F.unix_micros("wm")).drop("wm")
+        if newest is None:
+            closed = totals.limit(0)
+        else:
+            closed = totals.where(closes <= F.unix_micros(F.lit(newest).cast("timestamp")))
         earlier = self._history("closed_store_days", batch_id)
         if earlier is not None:
             closed = closed.join(earlier.select("store_id", "txn_date"), ["store_id", "txn_date"], "left_anti")
@@ -203,7 +215,7 @@ class SalesIngest:
         earlier = self._history("fact_sales", batch_id)
         taken = None
         if earlier is not None:
-            ids = F.broadcast(candidates.select("transaction_id").distinct())
+            ids = candidates.select("transaction_id").distinct()
             taken = earlier.select("transaction_id").join(ids, "transaction_id", "left_semi").withColumn("_taken", F.lit(True))
         order = Window.partitionBy("transaction_id").orderBy(*LANDING_ORDER)
         ranked = candidates.withColumn("_rank", F.row_number().over(order))

@@ -19,10 +19,14 @@ def test_no_python_udfs_or_nested_loops(spark, small_dir, job):
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
-def test_revenue_by_channel_prunes_columns(spark, small_dir):
-    p = plan(reporting.revenue_by_channel(spark, small_dir))
-    # the sales scan reads business columns and landing order only
-    assert "ReadSchema" in p
+def test_reports_prune_lineage_from_the_sales_scan(spark, small_dir):
+    df = reporting.revenue_by_channel(spark, small_dir)
+    scans = [leaf for leaf in df._jdf.queryExecution().executedPlan().collectLeaves().toList().mkString("\n").split("\n")]
+    text = "\n".join(scans)
+    sales_scans = [line for line in text.split("\n") if "sales_transactions" in line]
+    assert sales_scans
+    for line in sales_scans:
+        assert "line_number" not in line and "source_file" not in line
 
 
 def test_dedup_is_an_aggregate_not_a_window(spark, small_dir):

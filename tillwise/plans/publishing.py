@@ -14,6 +14,7 @@ the lineage, and the violation summary is read from them.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -35,12 +36,13 @@ from tillwise.contracts import (
     TableContract,
 )
 from tillwise.operators import model, reports, validation
-from tillwise.operators.audit import null_counts
+from tillwise.operators.audit import duplicate_key_rows, null_counts
 from tillwise.plans.frames import RetailFrames
 from tillwise.session import join_path, new_run_dir
 from tillwise.sources.catalog import create_tables, describe_tables
 from tillwise.sources.exports import read_csv_export_text, retype, write_csv_export
 
+LOG = logging.getLogger("tillwise")
 ON_VIOLATION = ("fail", "quarantine")
 MODEL_TABLE_NAMES = ("dim_store", "dim_product", "fact_sales")
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -391,6 +393,18 @@ def full_refresh(
     if ledger and ledger[0][3] != m.clean_sales_rows.count():
         raise LoadMismatchError("cleaning ledger does not reconcile with the clean sales table")
     nulls = [tuple(r) for r in null_counts(m.clean_sales, SALES_CLEAN_VALUE_COLUMNS).collect()]
+    raw_rows, blank, duplicate, clean_rows, negative = ledger[0]
+    LOG.info(
+        "sales: %d raw rows -> %d clean (%d blank, %d exact repeats dropped); %d flagged negative, not altered",
+        raw_rows, clean_rows, blank, duplicate, negative,
+    )
+    LOG.info("sales missing values per column (left NULL): %s", dict(nulls))
+    inventory_nulls = dict(null_counts(m.clean_inventory, ["stock_on_hand"]).collect())
+    repeated = duplicate_key_rows(m.clean_inventory, "product_id").count()
+    LOG.info(
+        "inventory: %d rows share a product_id (kept for review); %d with unknown stock (not zeroed)",
+        repeated, inventory_nulls["stock_on_hand"],
+    )
 
     counts += [
         ("clean_store_export", m.clean_stores.count()),

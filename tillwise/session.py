@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on. AQE re-plans joins and partition counts at run time
 # from real sizes; UTC keeps landing timestamps and sale dates comparable.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,9 +31,10 @@ def build_session(master: str | None = None, app_name: str = "tillwise", **conf:
 
 
 def apply_session_settings(spark: SparkSession) -> None:
-    """Apply the settings that can change on a running session."""
+    """Apply the SQL settings that can change on a running session."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:

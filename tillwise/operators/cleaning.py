@@ -60,6 +60,17 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+def drop_exact_duplicates(df: DataFrame, columns: list[str], order_by: list[str] | None = None) -> DataFrame:
+    """Keep one row of each set of rows equal in ``columns`` (NULL equals NULL).
+
+    With ``order_by`` the kept row is the first in that order and its ``order_by``
+    values are kept; without it exact repeats are indistinguishable and any one stays.
+    """
+    if not order_by:
+        return df.dropDuplicates(columns)
+    return first_copies(df, columns, order_by).drop("copies")
+
+
 def normalize_keys(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Upper-case join keys. White space is kept: a trailing space stays a different key."""
     return df.withColumns({c: F.upper(F.col(c)) for c in columns})
@@ -86,6 +97,11 @@ def parse_dates(df: DataFrame, column: str, target: str | None = None) -> DataFr
     return out.drop(column) if target != column else out
 
 
+def format_dates(df: DataFrame, column: str, pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Render a date column as text in ``pattern`` (ISO by default)."""
+    return df.withColumn(column, F.date_format(F.col(column), pattern))
+
+
 def coerce_int(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: parse_int_text(F.col(c)) for c in columns})
 

@@ -7,6 +7,56 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.contracts import TableContract
+
+
+def check_primary_key(df: DataFrame, key: str, table: str) -> DataFrame:
+    """(table_name, key_value, row_count) for each NULL or repeated key; NULL keys form one group."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.where(F.col(key).isNull() | (F.col("row_count") > 1)).select(
+        F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "row_count"
+    )
+
+
+def check_columns(df: DataFrame, contract: TableContract) -> DataFrame:
+    """(table_name, column_name, violation, row_count) for NULL required columns and over-long text.
+
+    One aggregate over the table counts every check; combinations with no failing row are dropped.
+    """
+    checks: list[tuple[str, str, Column]] = []
+    for c in contract.required:
+        checks.append((c, "null", F.col(c).isNull()))
+    for c, w in contract.widths.items():
+        checks.append((c, "too_long", F.coalesce(F.length(F.col(c)) > w, F.lit(False))))
+    wide = df.agg(*[F.count_if(cond).cast("bigint").alias(f"{c}|{v}") for c, v, cond in checks])
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("violation"), F.col(f"`{c}|{v}`").alias("row_count"))
+            for c, v, _ in checks
+        ]
+    )
+    return wide.select(F.inline(rows)).where(F.col("row_count") > 0).select(
+        F.lit(contract.name).alias("table_name"), "column_name", "violation", "row_count"
+    )
+
+
+def check_foreign_keys(df: DataFrame, references: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """Rows whose non-NULL foreign key matches no key of its dimension, one row per row and key.
+
+    ``references`` maps each key column to its dimension. NULL keys are not listed (they
+    break NOT NULL instead). Each check is an anti join against the distinct keys.
+    """
+    out = None
+    for fk, dim in references.items():
+        keys = dim.select(fk).where(F.col(fk).isNotNull()).distinct()
+        part = (
+            df.where(F.col(fk).isNotNull())
+            .join(keys, fk, "left_anti")
+            .select(*columns, F.lit(fk).alias("fk_column"), F.col(fk).alias("key_value"))
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
 
 def table_counts(tables: dict[str, DataFrame], name_col: str = "tbl") -> DataFrame:
     """(name, row_count) per table: one count aggregate per table, unioned."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES, TableContract
-from tillwise.operators import model
+from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES
+from tillwise.operators import model, validation
 from tillwise.plans.frames import RetailFrames
 
 
@@ -26,38 +26,13 @@ def excluded_sales_count(spark: SparkSession, folder: str) -> DataFrame:
     return model.excluded_count(f.clean_sales, f.dim_store, f.dim_product)
 
 
-def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.where(F.col(key).isNull() | (F.col("row_count") > 1)).select(
-        F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "row_count"
-    )
-
-
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL or repeated primary keys in both dimensions and the fact candidates."""
     f = RetailFrames(spark, folder)
     return (
-        _key_violations(f.dim_store, "dim_store", "store_id")
-        .unionByName(_key_violations(f.dim_product, "dim_product", "product_id"))
-        .unionByName(_key_violations(f.clean_sales, "fact_sales", "transaction_id"))
-    )
-
-
-def _column_checks(df: DataFrame, contract: TableContract) -> DataFrame:
-    checks: list[tuple[str, str, Column]] = []
-    for c in contract.required:
-        checks.append((c, "null", F.col(c).isNull()))
-    for c, w in contract.widths.items():
-        checks.append((c, "too_long", F.coalesce(F.length(F.col(c)) > w, F.lit(False))))
-    wide = df.agg(*[F.count_if(cond).cast("bigint").alias(f"{c}|{v}") for c, v, cond in checks])
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("violation"), F.col(f"`{c}|{v}`").alias("row_count"))
-            for c, v, _ in checks
-        ]
-    )
-    return wide.select(F.inline(rows)).where(F.col("row_count") > 0).select(
-        F.lit(contract.name).alias("table_name"), "column_name", "violation", "row_count"
+        validation.check_primary_key(f.dim_store, "store_id", "dim_store")
+        .unionByName(validation.check_primary_key(f.dim_product, "product_id", "dim_product"))
+        .unionByName(validation.check_primary_key(f.clean_sales, "transaction_id", "fact_sales"))
     )
 
 
@@ -65,25 +40,19 @@ def column_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs in required columns and over-long text, per table, column and kind."""
     f = RetailFrames(spark, folder)
     return (
-        _column_checks(f.dim_store, DIM_STORE)
-        .unionByName(_column_checks(f.dim_product, DIM_PRODUCT))
-        .unionByName(_column_checks(f.clean_sales, FACT_SALES))
+        validation.check_columns(f.dim_store, DIM_STORE)
+        .unionByName(validation.check_columns(f.dim_product, DIM_PRODUCT))
+        .unionByName(validation.check_columns(f.clean_sales, FACT_SALES))
     )
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Fact candidates whose non-NULL store or product key matches no dimension row."""
     f = RetailFrames(spark, folder)
-    out = None
-    for fk, dim in (("store_id", f.dim_store), ("product_id", f.dim_product)):
-        keys = dim.select(fk).where(F.col(fk).isNotNull()).distinct()
-        part = (
-            f.clean_sales.where(F.col(fk).isNotNull())
-            .join(keys, fk, "left_anti")
-            .select("source_file", "line_number", F.lit(fk).alias("fk_column"), "transaction_id", F.col(fk).alias("key_value"))
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    found = validation.check_foreign_keys(
+        f.clean_sales, {"store_id": f.dim_store, "product_id": f.dim_product}, ["source_file", "line_number", "transaction_id"]
+    )
+    return found.select("source_file", "line_number", "fk_column", "transaction_id", "key_value")
 
 
 def _orphans(spark: SparkSession, folder: str, key: str) -> DataFrame:

@@ -43,11 +43,6 @@ def resolve_dimension(df: DataFrame, key: str = "product_id", columns: Iterable[
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(c).alias(c) for c in others])
 
 
-def key_counts(df: DataFrame, key: str, name: str = "key_rows") -> DataFrame:
-    """Rows per key value (NULL its own group)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Key values on two or more rows, with a true ``flag`` column for joining back.
 

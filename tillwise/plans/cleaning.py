@@ -15,12 +15,22 @@ from tillwise.contracts import (
     LANDING_ORDER,
     PRODUCT_COLUMNS,
     SALES_BUSINESS_COLUMNS,
+    STG_SALES,
     STORE_COLUMNS,
 )
-from tillwise.functions.dates import parse_sale_date
-from tillwise.functions.numbers import parse_decimal_text, parse_int_text, parse_money_text
-from tillwise.functions.text import title_case
-from tillwise.operators.cleaning import all_null, first_copies, map_values, nullify_tokens
+from tillwise.functions.numbers import parse_decimal_text
+from tillwise.operators.cleaning import (
+    all_null,
+    coerce_int,
+    coerce_money,
+    first_copies,
+    flag_negative,
+    map_values,
+    normalize_keys,
+    normalize_labels,
+    nullify_tokens,
+    parse_dates,
+)
 
 LABEL_COLUMNS = ("payment_method", "channel", "customer_type")
 # Whole-value fixes applied after title case: the wallet brand is spelt GCash.
@@ -29,21 +39,21 @@ PAYMENT_FIXES = {"Gcash": "GCash"}
 
 def clean_stores(raw: DataFrame) -> DataFrame:
     """Markers become NULL, store ids are upper-cased (not trimmed); one row per raw row."""
-    df = nullify_tokens(raw.select(*STORE_COLUMNS), STORE_COLUMNS)
-    return df.withColumn("store_id", F.upper("store_id"))
+    return (
+        raw.select(*STORE_COLUMNS)
+        .transform(nullify_tokens, STORE_COLUMNS)
+        .transform(normalize_keys, ["store_id"])
+    )
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Markers become NULL, category is title-cased, numbers are typed; repeated rows stay."""
-    df = nullify_tokens(raw.select(*PRODUCT_COLUMNS), PRODUCT_COLUMNS)
-    return df.select(
-        "product_id",
-        "product_name",
-        title_case(F.col("category")).alias("category"),
-        parse_int_text(F.col("stock_on_hand")).alias("stock_on_hand"),
-        parse_int_text(F.col("reorder_level")).alias("reorder_level"),
-        parse_money_text(F.col("unit_cost")).alias("unit_cost"),
-        "supplier",
+    return (
+        raw.select(*PRODUCT_COLUMNS)
+        .transform(nullify_tokens, PRODUCT_COLUMNS)
+        .transform(normalize_labels, ["category"])
+        .transform(coerce_int, ["stock_on_hand", "reorder_level"])
+        .transform(coerce_money, ["unit_cost"])
     )
 
 
@@ -63,21 +73,22 @@ def distinct_sales(raw: DataFrame) -> DataFrame:
 
 
 def standardise_sales(df: DataFrame) -> DataFrame:
-    """Type and standardise de-duplicated sales rows; other columns (lineage) pass through."""
-    quantity_exact = parse_decimal_text(F.col("quantity"))
+    """Type and standardise de-duplicated sales rows; other columns (lineage) pass through.
+
+    The negative flag reads the exact (unrounded) quantity, so ``-0.4`` is flagged
+    although it rounds to 0.
+    """
     lineage = [c for c in df.columns if c not in SALES_BUSINESS_COLUMNS]
-    out = df.select(
-        *lineage,
-        "transaction_id",
-        parse_sale_date(F.col("date")).alias("txn_date"),
-        F.upper("store_id").alias("store_id"),
-        "product_id",
-        parse_int_text(F.col("quantity")).alias("quantity"),
-        parse_money_text(F.col("unit_price")).alias("unit_price"),
-        *[title_case(F.col(c)).alias(c) for c in LABEL_COLUMNS],
-        F.coalesce(quantity_exact < 0, F.lit(False)).alias("flag_negative_quantity"),
+    out = (
+        df.transform(flag_negative, "quantity", "flag_negative_quantity", parse_decimal_text(F.col("quantity")))
+        .transform(parse_dates, "date", "txn_date")
+        .transform(normalize_keys, ["store_id"])
+        .transform(coerce_int, ["quantity"])
+        .transform(coerce_money, ["unit_price"])
+        .transform(normalize_labels, list(LABEL_COLUMNS))
+        .transform(map_values, "payment_method", PAYMENT_FIXES)
     )
-    return map_values(out, "payment_method", PAYMENT_FIXES)
+    return out.select(*lineage, *[c for c in STG_SALES.column_names])
 
 
 def clean_sales_rows(raw: DataFrame) -> DataFrame:

@@ -130,10 +130,3 @@ class RetailFrames:
 
 def frames(spark: SparkSession, folder: str) -> RetailFrames:
     return RetailFrames(spark, folder)
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
-__all__ = ["RetailFrames", "frames", "drop_internal", "F"]

@@ -62,8 +62,3 @@ def describe_tables(spark: SparkSession, database: str, names: list[str]) -> Dat
         ]
     )
     return spark.createDataFrame(rows, schema)
-
-
-def table_location(spark: SparkSession, database: str, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where(F.col("col_name") == "Location")
-    return rows.collect()[0]["data_type"]

@@ -160,7 +160,7 @@ class SalesIngest:
             F.count_if(eligible & ~on_time).cast("bigint").alias("too_late_rows"),
             *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in NULL_COUNT_COLUMNS],
         )
-        # two one-row aggregates of this batch, combined on the driver as plain numbers
+        # two one-row aggregates of this batch, combined on the Spark driver as plain numbers
         head = counts.collect()[0].asDict()
         kept_row = kept_counts.collect()[0].asDict()
         ledger_row = {

@@ -132,3 +132,26 @@ def test_approx_distinct_profile_is_within_five_percent(spark, small_dir):
         d = exact.select(c).where(F.col(c).isNotNull()).distinct().count()
         assert got[c]["non_null_rows"] == n
         assert abs(got[c]["approx_distinct"] - d) <= 0.05 * d
+
+
+def test_model_tables_are_declared_with_types_and_required_columns(spark, small_dir):
+    rows = {(r["table_name"], r["column_name"]): (r["position"], r["data_type"], r["required"])
+            for r in publishing.create_model_tables(spark, small_dir).collect()}
+    assert rows[("fact_sales", "txn_date")] == (2, "date", True)
+    assert rows[("stg_sales", "txn_date")] == (2, "date", False)
+    assert rows[("dim_product", "unit_cost")] == (6, "decimal(10,2)", False)
+    assert rows[("dim_store", "store_name")] == (2, "string", True)
+    assert rows[("fact_sales", "flag_negative_quantity")] == (10, "boolean", False)
+    assert len(rows) == 42
+
+
+def test_clean_exports_round_trip_on_real_tables(spark, small_dir):
+    written = dict(rows(publishing.write_clean_exports(spark, small_dir)))
+    f = publishing.RetailFrames(spark, small_dir)
+    assert written == {"stores": f.clean_stores.count(), "inventory": f.clean_inventory.count(), "sales": f.clean_sales.count()}
+
+
+def test_staging_loads_keep_every_row(spark, small_dir):
+    got = {r["table_name"]: (r["source_rows"], r["loaded_rows"]) for r in publishing.load_staging_dimensions(spark, small_dir).collect()}
+    f = publishing.RetailFrames(spark, small_dir)
+    assert got == {"stg_store": (f.clean_stores.count(),) * 2, "stg_product": (f.clean_inventory.count(),) * 2}

@@ -39,10 +39,7 @@ def test_title_case(spark, raw, want):
 
 @given(st.text(alphabet=st.sampled_from(list("abcXYZ -'\t1é")), max_size=12))
 @settings(max_examples=60, deadline=None)
-def test_title_case_matches_python_on_cased_letters(raw):
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+def test_title_case_matches_python_on_cased_letters(spark, raw):
     assert one(spark, title_case, raw) == raw.strip().title()
 
 

@@ -6,11 +6,11 @@ import decimal
 import duckdb
 import pytest
 
-from tillwise.plans import auditing, modelling, reporting
+from tillwise.plans import auditing, modelling, publishing, reporting
 from tillwise.plans.reference_sql import reference_sql, reference_sql_names
 
 JOBS = {}
-for module in (auditing, modelling, reporting):
+for module in (auditing, modelling, reporting, publishing):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 JOBS["lookup_inventory_rows"] = auditing.lookup_inventory_rows

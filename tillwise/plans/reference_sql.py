@@ -16,8 +16,11 @@ def reference_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and p.name != _CHAIN)
 
 
+def with_model_chain(body: str) -> str:
+    """A statement made of the shared CTEs followed by ``body`` (a final SELECT, or more CTEs and one)."""
+    return f"{(_FOLDER / _CHAIN).read_text()}\n{body}"
+
+
 def reference_sql(name: str) -> str:
     """The full statement for job ``name``: shared CTEs followed by its own SQL."""
-    chain = (_FOLDER / _CHAIN).read_text()
-    body = (_FOLDER / f"{name}.sql").read_text()
-    return f"{chain}\n{body}"
+    return with_model_chain((_FOLDER / f"{name}.sql").read_text())

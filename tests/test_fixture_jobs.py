@@ -155,3 +155,24 @@ def test_staging_loads_keep_every_row(spark, small_dir):
     got = {r["table_name"]: (r["source_rows"], r["loaded_rows"]) for r in publishing.load_staging_dimensions(spark, small_dir).collect()}
     f = publishing.RetailFrames(spark, small_dir)
     assert got == {"stg_store": (f.clean_stores.count(),) * 2, "stg_product": (f.clean_inventory.count(),) * 2}
+
+
+def test_price_quantiles_are_actual_prices_within_rank_error(spark, small_dir):
+    import bisect
+
+    out = reporting.approx_price_quantiles_by_category(spark, small_dir).collect()
+    f = publishing.RetailFrames(spark, small_dir)
+    joined = f.usable.join(f.accepted_products.select("product_id", "category"), "product_id")
+    prices = {}
+    for r in joined.select("category", "unit_price").collect():
+        prices.setdefault(r["category"], []).append(float(r["unit_price"]))
+    assert {r["category"] for r in out} == set(prices)
+    for r in out:
+        values = sorted(prices[r["category"]])
+        n = len(values)
+        assert r["rows"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert got in values
+            lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
+            # some rank the value holds is within 0.01 n of q n
+            assert lo - 1 - 0.01 * n <= q * n <= hi + 0.01 * n

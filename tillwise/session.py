@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,34 +30,40 @@ def build_session(master: str | None = None, app_name: str = "tillwise", **conf:
     return builder.getOrCreate()
 
 
-def apply_session_settings(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+    """The folder for intermediate data that the session names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh local folder is made
-    and registered as the checkpoint folder, so later calls agree.
+    All executors must see it, so none is made up here: without one this raises.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tillwise-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
+
+
+_made: list[str] = []
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/tillwise-runs/{label}-{uuid.uuid4().hex[:12]}"
+    """A new folder name under the shared root; ``remove_run_dirs`` deletes what this process put there."""
+    _made.append(f"{shared_root(spark)}/tillwise-runs/{label}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+def remove_run_dirs(spark: SparkSession, since: int = 0) -> None:
+    """Delete the intermediate folders of this process, from the ``since``-th on.
+
+    Call it once results that were read from them are written.
+    """
+    jvm = spark.sparkContext._jvm
+    while len(_made) > since:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def run_dir_count() -> int:
+    """How many intermediate folders exist now: a mark for ``remove_run_dirs``."""
+    return len(_made)
 
 
 def join_path(root: str, *parts: str) -> str:

@@ -216,7 +216,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, id_c
     clusters = connected_components(_compared(candidates, _by_sketch(percent / 100)))
 
     clustered = _in_blocks(clusters.select(F.col("node").alias("id"), "component"), "component")
-    links = connected_components(_compared(clustered.join(rows, "id"), _by_sets(percent, size)))
+    # The clusters grow with the corpus, so they are never broadcast.
+    links = connected_components(_compared(rows.join(clustered.hint("merge"), "id"), _by_sets(percent, size)))
 
     found = sketches.select("id", "n", "digest").join(classes.withColumnRenamed("id", "class"), "digest", "left")
     found = found.join(links.withColumnRenamed("node", "class"), "class", "left")
@@ -232,4 +233,4 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")

@@ -258,4 +258,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in which no benchmark window occurs."""
     leaked = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("items") > 0)
-    return docs.join(leaked.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    # The leaked ids grow with the corpus, so they are never broadcast.
+    return docs.join(leaked.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_anti")

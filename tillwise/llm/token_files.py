@@ -97,7 +97,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     parts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("before"))
-    return rows.join(parts, "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
+    # One row for each task that wrote.
+    return rows.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

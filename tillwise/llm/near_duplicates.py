@@ -208,7 +208,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, id_c
     sketches = spark.read.parquet(folder)
 
     named = sketches.where("id is not null and n > 0")
-    classes = named.groupBy("digest").agg(F.min("id").alias("id"))
+    folder = new_run_dir(spark, "classes")
+    # Stored, so that joins can split the partition of a text with very many copies.
+    named.groupBy("digest").agg(F.min("id").alias("id")).write.parquet(folder)
+    classes = spark.read.parquet(folder)
     class_sketches = named.join(classes, ["digest", "id"]).select("id", "n", "registers")
     bands = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)))
     members = class_sketches.select("id", F.explode(bands).alias("band"))

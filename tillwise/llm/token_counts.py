@@ -34,7 +34,7 @@ UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 CHUNK_CHARS = 1 << 16
-KEPT_UNITS = 400_000
+KEPT_UNITS = 300_000
 KEPT_STATES = 400_000
 
 
@@ -135,21 +135,35 @@ class Transducer:
         return total
 
 
-class UnitCounts(dict):
+class Recent(dict):
+    """Values that are kept while they are in use: at most twice ``KEPT_UNITS``."""
+
+    def __init__(self) -> None:
+        self.before: dict = {}
+
+    def __missing__(self, unit: str):
+        """Called where a unit is not among the latest: take it over from those before, or make it."""
+        value = self.before[unit] if unit in self.before else self.make(unit)
+        if len(self) >= KEPT_UNITS:
+            self.before = dict(self)
+            self.clear()
+        self[unit] = value
+        return value
+
+
+class UnitCounts(Recent):
     """Tokens of a unit: white space and what follows it up to the next white space."""
 
     def __init__(self, vocabulary: dict):
+        super().__init__()
         self.transducer = Transducer(vocabulary)
         special = [re.escape(token["content"]) for token in vocabulary.get("added_tokens", [])]
         self.special = re.compile("|".join(special) or "(?!)")
 
-    def __missing__(self, unit: str) -> int:
-        if len(self) > KEPT_UNITS:
-            self.clear()
+    def make(self, unit: str) -> int:
         texts = self.special.split(unit)
         pieces = (piece for text in texts for piece in PIECES.findall(text))
-        self[unit] = total = len(texts) - 1 + sum(self.transducer.count(piece.encode()) for piece in pieces)
-        return total
+        return len(texts) - 1 + sum(self.transducer.count(piece.encode()) for piece in pieces)
 
     def of(self, units: list[str]) -> int:
         return sum(map(self.__getitem__, units))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.llm.token_counts import UNITS, default_tokenizer
+from tillwise.llm.token_counts import UNITS, Recent, default_tokenizer
 from tillwise.session import new_run_dir
 
 WRITE_OPTIONS = {
@@ -27,11 +27,10 @@ WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "compression": "zstd",
 }
-KEPT_UNITS = 400_000
 ROWS_AT_ONCE = 500
 
 
-class UnitIds(dict):
+class UnitIds(Recent):
     """Ids (little-endian 32-bit) of units of text, as the tokenizers library gives them.
 
     A unit is white space and what follows it up to the next white space; byte-level BPE
@@ -41,16 +40,16 @@ class UnitIds(dict):
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > KEPT_UNITS:
-            self.clear()
-        new = list({unit for units in texts for unit in units if unit not in self})
-        for unit, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[unit] = np.array(encoded.ids, "<u4").tobytes()
+        """Encode all new units of some texts at once; ``self[unit]`` then finds them."""
+        new = list({unit for units in texts for unit in units if unit not in self and unit not in self.before})
+        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        self.before.update((unit, np.array(of.ids, "<u4").tobytes()) for unit, of in zip(new, encoded, strict=True))
 
 
 @lru_cache(maxsize=1)

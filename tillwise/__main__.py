@@ -11,7 +11,7 @@ import logging
 import sys
 
 from tillwise.plans import auditing, capture_gap, modelling, publishing, reporting
-from tillwise.session import build_session
+from tillwise.session import build_session, remove_run_dirs
 
 JOB_MODULES = (auditing, modelling, reporting, publishing, capture_gap)
 
@@ -49,8 +49,10 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         for name, rows in result.counts:
             print(f"{name}\t{rows}")
+        remove_run_dirs(spark)
         return 0
     find_job(args.name)(spark, args.input).show(args.show, truncate=False)
+    remove_run_dirs(spark)
     return 0
 
 

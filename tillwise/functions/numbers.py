@@ -25,6 +25,13 @@ def parse_decimal_text(c: Column | str) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast(WIDE_DECIMAL))
 
 
+def sign_of_text(c: Column | str) -> Column:
+    """-1, 0 or 1 for a plain decimal of any length; NULL for anything else."""
+    t = strip_unicode(c)
+    sign = F.when(~t.rlike("[1-9]"), F.lit(0)).when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(t.rlike(_PLAIN_DECIMAL), sign)
+
+
 def parse_int_text(c: Column | str) -> Column:
     """A plain decimal rounded half away from zero to an int; NULL if not a number or too large."""
     return F.round(parse_decimal_text(c), 0).try_cast(IntegerType())

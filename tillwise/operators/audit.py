@@ -57,7 +57,9 @@ def key_conflicts(df: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
             F.count_distinct(F.col(c)).alias(f"{c}__d"),
             F.max(F.col(c).isNull().cast("int")).alias(f"{c}__n"),
         ]
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs).where(F.col("_rows") > 1)
+    # Distinct counts copy every row once per column, so only the rows of repeated keys reach them.
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
+    per_key = df.join(repeated, key, "left_semi").groupBy(key).agg(*aggs)
     stacked = per_key.select(
         key,
         F.explode(
@@ -110,7 +112,8 @@ def value_differs(columns: Iterable[str]) -> list[tuple[str, Column]]:
     out = []
     for c in columns:
         nulls = F.count_if(F.col(c).isNull())
-        out.append((c, (F.count_distinct(F.col(c)) > 1) | ((nulls > 0) & (nulls < F.count(F.lit(1))))))
+        values_differ = F.coalesce(F.min(F.col(c)) != F.max(F.col(c)), F.lit(False))
+        out.append((c, values_differ | ((nulls > 0) & (nulls < F.count(F.lit(1))))))
     return out
 
 

@@ -1,8 +1,4 @@
-"""Cleaning operators for raw exports.
-
-Rules: a missing value stays missing (NULL), never zero or a guess; a doubtful
-value is flagged, not changed; every dropped row is counted.
-"""
+"""Column and row operators that turn raw export text into typed, comparable values."""
 
 from __future__ import annotations
 
@@ -12,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_sale_date
-from tillwise.functions.numbers import parse_decimal_text, parse_int_text, parse_money_text
+from tillwise.functions.numbers import parse_int_text, parse_money_text
 from tillwise.functions.text import MISSING_MARKERS, null_if_marker, title_case
 
 

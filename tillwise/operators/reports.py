@@ -51,7 +51,11 @@ def _sum_revenue(c: str = "line_revenue") -> Column:
 
 
 def _avg_revenue(c: str = "line_revenue") -> Column:
-    return F.round(F.avg(c), 2).cast(REVENUE)
+    """The mean in cents, rounded half up once: whole numbers of half cents leave nothing to round before."""
+    cents, n = (F.abs(F.sum(c)) * 100).cast("decimal(38,0)"), F.count(c).cast("decimal(20,0)")
+    doubled = 2 * cents + n
+    whole = (doubled - doubled % (2 * n)) / (2 * n)
+    return (F.signum(F.sum(c)).cast("decimal(1,0)") * whole.cast("decimal(34,0)") / 100).cast(REVENUE)
 
 
 def revenue_by_store(usable: DataFrame, stores: DataFrame) -> DataFrame:

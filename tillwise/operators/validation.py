@@ -44,18 +44,16 @@ def check_foreign_keys(df: DataFrame, references: dict[str, DataFrame], columns:
     """Rows whose non-NULL foreign key matches no key of its dimension, one row per row and key.
 
     ``references`` maps each key column to its dimension. NULL keys are not listed (they
-    break NOT NULL instead). Each check is an anti join against the distinct keys.
+    break NOT NULL instead). The rows are read once, however many keys there are.
     """
-    out = None
+    checked, failures = df, []
     for fk, dim in references.items():
-        keys = dim.select(fk).where(F.col(fk).isNotNull()).distinct()
-        part = (
-            df.where(F.col(fk).isNotNull())
-            .join(keys, fk, "left_anti")
-            .select(*columns, F.lit(fk).alias("fk_column"), F.col(fk).alias("key_value"))
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        known = f"_known_{fk}"
+        keys = dim.select(F.col(fk).alias(known)).where(F.col(known).isNotNull()).distinct()
+        checked = checked.join(keys, F.col(fk) == F.col(known), "left")
+        failure = F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("key_value"))
+        failures.append(F.when(F.col(fk).isNotNull() & F.col(known).isNull(), failure))
+    return checked.select(*columns, F.inline(F.array_compact(F.array(*failures))))
 
 
 def table_counts(tables: dict[str, DataFrame], name_col: str = "tbl") -> DataFrame:
@@ -118,14 +116,17 @@ def multiset_fingerprint(df: DataFrame) -> DataFrame:
     Two tables with equal fingerprints hold the same rows as a multiset, up to hash
     collisions; the check is a single aggregate, with no shuffle of the rows.
     """
-    cols = df.columns
+    return df.agg(*fingerprint_aggregates(df.columns))
+
+
+def fingerprint_aggregates(cols: list[str]) -> list[Column]:
     h1 = row_fingerprint(cols).cast("decimal(38,0)")
     h2 = F.hash(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]).cast("decimal(38,0)")
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("row_count"),
         F.concat_ws(
             ":",
             F.coalesce(F.sum(h1), F.lit(0)).cast("string"),
             F.coalesce(F.sum(h2), F.lit(0)).cast("string"),
         ).alias("rows_hash"),
-    )
+    ]

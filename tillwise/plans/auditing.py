@@ -120,8 +120,8 @@ def sales_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cross_table_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store and product keys used by clean sales that the clean store list or inventory lacks."""
     f = RetailFrames(spark, folder)
-    return audit.orphan_keys(f.clean_sales, f.clean_stores, "store_id").unionByName(
-        audit.orphan_keys(f.clean_sales, f.clean_inventory, "product_id")
+    return audit.orphan_keys(f.sales_keys, f.clean_stores, "store_id").unionByName(
+        audit.orphan_keys(f.sales_keys, f.clean_inventory, "product_id")
     )
 
 
@@ -244,7 +244,7 @@ def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_export_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, blank rows and missing declared columns per raw export."""
+    """Rows read and blank rows per raw export; an export that lacks a declared column stops the job."""
     return intake_report(spark, folder, ("store_locations", "inventory", "sales_transactions"))
 
 

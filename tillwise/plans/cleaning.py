@@ -18,7 +18,7 @@ from tillwise.contracts import (
     STG_SALES,
     STORE_COLUMNS,
 )
-from tillwise.functions.numbers import parse_decimal_text
+from tillwise.functions.numbers import sign_of_text
 from tillwise.operators.cleaning import (
     all_null,
     coerce_int,
@@ -80,7 +80,7 @@ def standardise_sales(df: DataFrame) -> DataFrame:
     """
     lineage = [c for c in df.columns if c not in SALES_BUSINESS_COLUMNS]
     out = (
-        df.transform(flag_negative, "quantity", "flag_negative_quantity", parse_decimal_text(F.col("quantity")))
+        df.transform(flag_negative, "quantity", "flag_negative_quantity", sign_of_text(F.col("quantity")))
         .transform(parse_dates, "date", "txn_date")
         .transform(normalize_keys, ["store_id"])
         .transform(coerce_int, ["quantity"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.contracts import CLEAN_SALES_COLUMNS, SALES_BUSINESS_COLUMNS
 from tillwise.operators import model
+from tillwise.operators.cleaning import normalize_keys
 from tillwise.operators.reports import usable_sales
 from tillwise.plans import cleaning
 from tillwise.session import join_path, new_run_dir
@@ -57,6 +58,12 @@ class RetailFrames:
     def clean_sales(self) -> DataFrame:
         return self.clean_sales_rows.select(*CLEAN_SALES_COLUMNS)
 
+    @cached_property
+    def sales_keys(self) -> DataFrame:
+        """Clean store and product keys of all non-blank raw sales: as clean sales have them, without removing repeats."""
+        rows = cleaning.nulled_sales(self.raw_sales).where(~F.col("blank"))
+        return normalize_keys(rows.select("store_id", "product_id"), ["store_id"])
+
     # dimensions
     @cached_property
     def dim_store(self) -> DataFrame:
@@ -124,9 +131,6 @@ class RetailFrames:
     def usable(self) -> DataFrame:
         return usable_sales(self.fact)
 
-    def usable_with(self, columns: list[str]) -> DataFrame:
-        return self.usable.select(*columns)
-
 
 def frames(spark: SparkSession, folder: str) -> RetailFrames:
     return RetailFrames(spark, folder)

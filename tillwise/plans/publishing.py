@@ -14,13 +14,14 @@ the lineage, and the violation summary is read from them.
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import logging
-import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.contracts import (
@@ -29,6 +30,7 @@ from tillwise.contracts import (
     DIM_STORE,
     FACT_SALES,
     PRODUCT_COLUMNS,
+    RAW_SCHEMAS,
     STG_PRODUCT,
     STG_SALES,
     STG_STORE,
@@ -41,6 +43,7 @@ from tillwise.plans.frames import RetailFrames
 from tillwise.session import join_path, new_run_dir
 from tillwise.sources.catalog import create_tables, describe_tables
 from tillwise.sources.exports import read_csv_export_text, retype, write_csv_export
+from tillwise.sources.raw import raw_table_path
 
 LOG = logging.getLogger("tillwise")
 ON_VIOLATION = ("fail", "quarantine")
@@ -78,6 +81,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that the calling job made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -101,22 +110,21 @@ def clean_tables(f: RetailFrames) -> dict[str, DataFrame]:
     }
 
 
-def write_exports(spark: SparkSession, tables: dict[str, DataFrame], folder: str, verify: bool = True) -> DataFrame:
+def write_exports(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each table as a headered CSV folder and check that it reads back to the same rows.
 
     The check compares the multiset fingerprint (row count and order-independent row
-    hashes) of the source with that of the re-typed read-back, one aggregate per side.
+    hashes) of the rows, taken while they are written, with that of the re-typed read-back.
     """
     rows = []
     for name, df in tables.items():
         path = join_path(folder, name)
-        write_csv_export(df, path)
+        written = Observation()
+        write_csv_export(df.observe(written, *validation.fingerprint_aggregates(df.columns)), path)
         back = retype(read_csv_export_text(spark, path, df.columns), df.schema)
-        fp_back = validation.multiset_fingerprint(back).collect()[0]
-        if verify:
-            fp_src = validation.multiset_fingerprint(df).collect()[0]
-            if tuple(fp_src) != tuple(fp_back):
-                raise LoadMismatchError(f"export {name} does not read back to its source: {fp_src} != {fp_back}")
+        fp_src, fp_back = written.get, validation.multiset_fingerprint(back).collect()[0].asDict()
+        if fp_src != fp_back:
+            raise LoadMismatchError(f"export {name} does not read back to its source: {fp_src} != {fp_back}")
         rows.append((name, int(fp_back["row_count"])))
     return spark.createDataFrame(rows, "export_name string, rows_written bigint")
 
@@ -149,17 +157,28 @@ def reload_table(df: DataFrame, table_path: str) -> int:
 def append_missing(spark: SparkSession, target_path: str, patch: DataFrame, key: str) -> int:
     """Append the patch rows whose key occurs on no target row; never rewrite the target.
 
-    The new rows are computed and materialised before the append, so the plan never
-    reads the folder it is writing to. A second run finds nothing to add.
+    A NULL key counts as a key. The new rows are computed and materialised before the
+    append, so the plan never reads the folder it is writing to. A second run finds
+    nothing to add.
     """
     target = spark.read.parquet(target_path)
-    missing = patch.join(target.select(key).distinct(), key, "left_anti").select(*target.columns)
-    staged = join_path(target_path + "_patch", uuid.uuid4().hex[:12])
-    missing.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(target_path)
+    keys = target.select(F.col(key).alias("_key")).distinct()
+    missing = patch.join(keys, patch[key].eqNullSafe(keys["_key"]), "left_anti").select(*target.columns)
+    append_through(missing, target_path, "_patch")
     return spark.read.parquet(target_path).count()
 
 
+def append_through(rows: DataFrame, target_path: str, suffix: str) -> int:
+    """Append rows that are computed from the target itself: store them beside it first, then remove the copy."""
+    spark, staged = rows.sparkSession, join_path(target_path + suffix, uuid.uuid4().hex[:12])
+    rows.write.parquet(staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(target_path)
+    count = appended.count()
+    remove_own(spark, staged)
+    return count
+
+
 # ------------------------------------------------------------------ model publish
 @dataclass
 class ModelStore:
@@ -261,6 +280,7 @@ def publish_model(
     model.rejected(products).write.mode("overwrite").parquet(join_path(vpath, "rejects_product"))
     step("publish")
     touch(f.spark, join_path(vpath, PUBLISHED_MARKER))
+    remove_own(f.spark, checked.folder)
     return version
 
 
@@ -301,6 +321,36 @@ class RefreshResult:
     null_counts: list[tuple]
 
 
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short hash that changes when a raw export file is added, removed or written again."""
+    tables = []
+    for table in RAW_SCHEMAS:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(raw_table_path(spark, folder, table))
+        tables.append(validation.multiset_fingerprint(files.select("path", "length", "modificationTime")).collect()[0])
+    return hashlib.sha256(repr(tables).encode()).hexdigest()[:16]
+
+
+class RunProgress:
+    """Which tables of a run are complete, so that a stopped run can resume.
+
+    Runs are numbered folders of marker files, named by ``key``. The last run is resumed if
+    it has the same key and did not finish; otherwise a new one starts without markers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
+        self.spark = spark
+        runs = list_children(spark, folder)
+        resumes = bool(runs) and runs[-1].endswith(f"-{key}") and not path_exists(spark, join_path(folder, runs[-1], "finished"))
+        self.folder = join_path(folder, runs[-1] if resumes else f"{len(runs) + 1:06d}-{key}")
+        self.mark("started")
+
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, join_path(self.folder, name))
+
+    def mark(self, name: str) -> None:
+        touch(self.spark, join_path(self.folder, name))
+
+
 def full_refresh(
     spark: SparkSession,
     inputs: str,
@@ -310,33 +360,33 @@ def full_refresh(
 ) -> RefreshResult:
     """Raw exports to clean exports, staging, model, validation and reports, in one call.
 
-    Every write replaces its target, or is skipped when a completion marker says it is
-    done, so a rerun after a stop resumes and ends with the same tables.
+    Every call publishes the exports as they are now. Only a run that was stopped is
+    resumed: if the last run into ``output`` did not finish and had the same input files
+    and ``on_violation``, the tables it completed are kept.
     """
     step = on_step or (lambda _s: None)
     f = RetailFrames(spark, inputs)
     outputs: dict[str, str] = {}
     counts: list[tuple[str, int]] = []
 
-    def done(name: str) -> str:
-        return join_path(output, "_done", name)
+    progress = RunProgress(spark, join_path(output, "_runs"), f"{input_fingerprint(spark, inputs)}-{on_violation}")
 
     # clean tables, materialised once: every later step reads them
     step("clean")
     clean = join_path(output, "clean_tables")
-    if not path_exists(spark, done("clean_tables")):
+    if not progress.has("clean_tables"):
         f.clean_stores.write.mode("overwrite").parquet(join_path(clean, "stores"))
         f.clean_inventory.write.mode("overwrite").parquet(join_path(clean, "inventory"))
         f.clean_sales_rows.write.mode("overwrite").parquet(join_path(clean, "sales"))
-        touch(spark, done("clean_tables"))
+        progress.mark("clean_tables")
     m = MaterializedFrames(spark, inputs, clean)
 
     # clean exports
     step("clean_exports")
     exports = join_path(output, "clean")
-    if not path_exists(spark, done("clean_exports")):
+    if not progress.has("clean_exports"):
         write_exports(spark, clean_tables(m), exports)
-        touch(spark, done("clean_exports"))
+        progress.mark("clean_exports")
     for name in EXPORT_TABLES:
         outputs[f"clean_{name}"] = "csv:" + join_path(exports, name)
 
@@ -345,17 +395,17 @@ def full_refresh(
     staging = join_path(output, "staging")
     for name, (_cols, contract) in EXPORT_TABLES.items():
         target = join_path(staging, contract.name)
-        if not path_exists(spark, done(contract.name)):
+        if not progress.has(contract.name):
             load_staging(spark, outputs[f"clean_{name}"][4:], contract, target)
-            touch(spark, done(contract.name))
+            progress.mark(contract.name)
         outputs[contract.name] = target
 
     # model
     step("model")
     store = ModelStore(spark, join_path(output, "model"))
-    if not path_exists(spark, done("model")) or store.published_version() is None:
+    if not progress.has("model"):
         publish_model(m, store, join_path(output, "work", uuid.uuid4().hex[:12]), on_violation, step)
-        touch(spark, done("model"))
+        progress.mark("model")
     for name in (*MODEL_TABLE_NAMES, "rejects_sales", "rejects_store", "rejects_product"):
         outputs[name] = store.table_path(name)
 
@@ -395,14 +445,14 @@ def full_refresh(
     nulls = [tuple(r) for r in null_counts(m.clean_sales, SALES_CLEAN_VALUE_COLUMNS).collect()]
     raw_rows, blank, duplicate, clean_rows, negative = ledger[0]
     LOG.info(
-        "sales: %d raw rows -> %d clean (%d blank, %d exact repeats dropped); %d flagged negative, not altered",
+        "sales raw_rows=%d clean_rows=%d blank=%d exact_repeats=%d negative=%d",
         raw_rows, clean_rows, blank, duplicate, negative,
     )
-    LOG.info("sales missing values per column (left NULL): %s", dict(nulls))
+    LOG.info("sales nulls=%s", dict(nulls))
     inventory_nulls = dict(null_counts(m.clean_inventory, ["stock_on_hand"]).collect())
     repeated = duplicate_key_rows(m.clean_inventory, "product_id").count()
     LOG.info(
-        "inventory: %d rows share a product_id (kept for review); %d with unknown stock (not zeroed)",
+        "inventory rows_sharing_id=%d stock_nulls=%d",
         repeated, inventory_nulls["stock_on_hand"],
     )
 
@@ -418,6 +468,7 @@ def full_refresh(
         ("sales_null_counts", len(nulls)),
     ]
     counts += [(r["report_name"], int(r["row_count"])) for r in written.collect()]
+    progress.mark("finished")
     return RefreshResult(outputs, counts, ledger, nulls)
 
 
@@ -448,7 +499,7 @@ class MaterializedFrames(RetailFrames):
 def read_output(spark: SparkSession, location: str) -> DataFrame:
     """A run output: Parquet, or a CSV export (``csv:`` prefix) read as text with its header."""
     if location.startswith("csv:"):
-        return spark.read.options(header="true", escape='"').csv(location[4:])
+        return read_csv_export_text(spark, location[4:])
     return spark.read.parquet(location)
 
 
@@ -557,19 +608,16 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(result.counts, "output_name string, row_count bigint")
 
 
-def rerun_fingerprints(spark: SparkSession, folder: str, output: str, on_step=None, attempts: int = 10) -> DataFrame:
-    """Run the full job into ``output``, restarting after a failure, and fingerprint every table written."""
-    last: Exception | None = None
-    for _ in range(attempts):
+def rerun_fingerprints(spark: SparkSession, folder: str, output: str, on_step=None, resume_after: tuple[type[Exception], ...] = ()) -> DataFrame:
+    """Run the full job into ``output`` and fingerprint every table written.
+
+    After an exception of the given types the run is resumed; any other one is raised.
+    """
+    while True:
         try:
-            result = full_refresh(spark, folder, output, on_step=on_step)
-            return output_fingerprints(spark, result.outputs)
-        except ModelBuildError:
-            raise
-        except Exception as err:  # a stopped run is resumed from its completion markers
-            last = err
-            time.sleep(0.1)
-    raise RuntimeError(f"run did not finish after {attempts} attempts") from last
+            return output_fingerprints(spark, full_refresh(spark, folder, output, on_step=on_step).outputs)
+        except resume_after as stop:
+            LOG.info("resuming after: %s", stop)
 
 
 # ------------------------------------------------------------------ repair loop
@@ -578,7 +626,6 @@ def repair_until_reconciled(
     source: DataFrame,
     target_path: str,
     key: str,
-    max_rounds: int = 5,
 ) -> list[tuple[int, int, int, int, int]]:
     """Reconcile a loaded table with its source per key and append lost rows until they match.
 
@@ -586,11 +633,12 @@ def repair_until_reconciled(
     rows the source holds more often than the target (a multiset difference, limited
     to those keys) are materialised and appended. The target is never rewritten.
     Returns (round, source_rows, loaded_rows, differing_keys, appended_rows) per round;
-    the last round has no differing key, or the loop stops after ``max_rounds``.
+    the last round has no differing key. If keys differ but the source has no row to add,
+    the target holds rows that its source lacks, and ``LoadMismatchError`` is raised.
     """
     source_rows = source.count()
     rounds = []
-    for number in range(1, max_rounds + 1):
+    for number in itertools.count(1):
         target = spark.read.parquet(target_path)
         loaded_rows = target.count()
         differing = validation.reconcile_counts(source, target, key).select(key).persist()
@@ -603,10 +651,9 @@ def repair_until_reconciled(
         in_keys_src = source.join(keys, source[key].eqNullSafe(keys["_k"]), "left_semi")
         in_keys_tgt = target.join(keys, target[key].eqNullSafe(keys["_k"]), "left_semi")
         lost = in_keys_src.select(*target.columns).exceptAll(in_keys_tgt.select(*target.columns))
-        staged = join_path(target_path + "_lost", f"round-{number}-{uuid.uuid4().hex[:8]}")
-        lost.write.parquet(staged)
-        appended = spark.read.parquet(staged)
-        appended.write.mode("append").parquet(target_path)
+        appended = append_through(lost, target_path, "_lost")
         differing.unpersist()
-        rounds.append((number, source_rows, loaded_rows, n_keys, appended.count()))
+        if not appended:
+            raise LoadMismatchError(f"{target_path}: {n_keys} keys have rows that the source lacks")
+        rounds.append((number, source_rows, loaded_rows, n_keys, appended))
     return rounds

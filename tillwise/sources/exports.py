@@ -7,7 +7,7 @@ empty field, dates are ISO, decimals keep two places and flags are 0 or 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Stands for a quoted empty text while reading, which would otherwise be NULL like an empty field.
+EMPTY_TEXT = "\u0001"
+#: A file that may hold line breaks in values is read by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def to_export_text(df: DataFrame) -> DataFrame:
@@ -40,19 +44,23 @@ def to_export_text(df: DataFrame) -> DataFrame:
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing any earlier export at ``path``."""
-    to_export_text(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    to_export_text(df).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_export_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export folder back by position, every field as text."""
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
-        .option("enforceSchema", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def read_csv_text(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    """Read headered CSV files as text columns named by their header; a malformed line stops the job.
+
+    Empty fields are NULL, quoted empty fields empty texts; white space and line breaks stay.
+    ``more`` columns, such as file metadata, are added.
+    """
+    text = spark.read.options(**{**CSV_OPTIONS, "emptyValue": EMPTY_TEXT}, multiLine=True, mode="FAILFAST").csv(path)
+    return text.select(*(F.when(F.col(f"`{c}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")).alias(c) for c in text.columns), *more)
+
+
+def read_csv_export_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read an export folder back, every field as text; ``columns`` names them by position."""
+    text = read_csv_text(spark, path)
+    return text.toDF(*columns) if columns else text
 
 
 def retype(df: DataFrame, schema: StructType) -> DataFrame:

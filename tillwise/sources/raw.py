@@ -7,86 +7,71 @@ a number cannot change a column's type and nothing is parsed before cleaning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.contracts import RAW_BUSINESS_COLUMNS, RAW_SCHEMAS
 from tillwise.functions.text import is_marker_or_null
 from tillwise.session import join_path
+from tillwise.sources.exports import read_csv_text
 
 
 class MissingColumnsError(ValueError):
     """A raw export lacks columns that its declared schema requires."""
 
 
-def raw_table_path(folder: str, table: str) -> str:
-    return join_path(folder, f"{table}.parquet")
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def missing_columns(spark: SparkSession, path: str, table: str) -> list[str]:
-    """Sorted declared columns that the stored table lacks (read from file footers only)."""
-    present = set(spark.read.parquet(path).columns)
-    return sorted(f.name for f in RAW_SCHEMAS[table].fields if f.name not in present)
+def raw_table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """``<table>.csv`` (a file or a folder of files) where there is one, else ``<table>.parquet``."""
+    csv = join_path(folder, f"{table}.csv")
+    return csv if _exists(spark, csv) else join_path(folder, f"{table}.parquet")
 
 
-def read_raw(spark: SparkSession, folder: str, table: str, check: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema.
 
-    With ``check`` the stored columns are compared with the declared ones first and a
-    missing column stops the intake, instead of silently reading as NULL.
+    A declared column that the stored table lacks stops the intake, instead of silently
+    reading as NULL.
     """
-    path = raw_table_path(folder, table)
-    if check:
-        missing = missing_columns(spark, path, table)
-        if missing:
-            raise MissingColumnsError(f"{table}: missing declared columns {missing}")
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    path, schema = raw_table_path(spark, folder, table), RAW_SCHEMAS[table]
+    stored = read_export_csv(spark, path, table) if path.endswith(".csv") else spark.read.parquet(path)
+    missing = sorted(set(schema.names) - set(stored.columns))
+    if missing:
+        raise MissingColumnsError(f"{table}: missing declared columns {missing}")
+    return stored.select(*schema.names) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
 
 
 def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Scan a headered CSV export with the table's business columns, all as text.
+    """Headered CSV exports as text, with the lineage columns that the table declares.
 
-    Fields bind by position; quoted fields may hold commas; white space is kept.
+    Columns bind by header. ``line_number`` counts records from 2, as line 1 is the header;
+    ``exported_at`` is when the file was written. A malformed line stops the job.
     """
-    schema = StructType([StructField(c, StringType()) for c in RAW_BUSINESS_COLUMNS[table]])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    if "source_file" not in RAW_SCHEMAS[table].names:
+        return read_csv_text(spark, path)
+    # A file is read by one task, in order, so ids within a file are consecutive.
+    lineage = F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("exported_at")
+    rows = read_csv_text(spark, path, *lineage, F.monotonically_increasing_id().alias("_id"))
+    first = rows.groupBy("source_file").agg(F.min("_id").alias("_first"))
+    number = (F.col("_id") - F.col("_first") + 2).cast("int")
+    return rows.join(first, "source_file").withColumn("line_number", number).drop("_id", "_first")
 
 
 def intake_report(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> DataFrame:
-    """Rows read, blank rows and missing declared columns per raw table.
+    """Rows read and blank rows per raw table, one aggregate each.
 
-    One aggregate per table; the per-table results are unioned. A table with missing
-    columns reports them and is not scanned.
+    A table that lacks a declared column stops the job, so ``missing_columns`` is empty.
     """
     parts = []
     for table in tables:
-        path = raw_table_path(folder, table)
-        missing = missing_columns(spark, path, table)
-        present = [c for c in RAW_BUSINESS_COLUMNS[table] if c not in missing]
-        df = spark.read.parquet(path).select(*present)
-        blank = F.lit(True)
-        for c in present:
-            blank = blank & is_marker_or_null(F.col(c))
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(blank).alias("blank_rows"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                "rows_read",
-                "blank_rows",
-                F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_columns"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        columns = RAW_BUSINESS_COLUMNS[table]
+        blank = reduce(Column.__and__, (is_marker_or_null(F.col(c)) for c in columns))
+        counts = read_raw(spark, folder, table).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(blank).alias("blank_rows"))
+        parts.append(counts.select(F.lit(table).alias("table_name"), "*", F.array().cast("array<string>").alias("missing_columns")))
+    return reduce(DataFrame.unionByName, parts)

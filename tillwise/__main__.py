@@ -27,6 +27,7 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillwise")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the cluster's")
+    parser.add_argument("--work", default=None, help="folder for intermediate data that all executors share (spark.checkpoint.dir)")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="raw exports to clean exports, staging, model, checks and reports")
     refresh.add_argument("--input", required=True)
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = build_session(args.master)
+    spark = build_session(args.master, **({"spark.checkpoint.dir": args.work} if args.work else {}))
     if args.command == "refresh":
         try:
             result = publishing.full_refresh(spark, args.input, args.output, args.on_violation)

@@ -121,6 +121,16 @@ def test_token_files_round_trip(spark, documents, odd_rows, no_rows, tokenizer_f
     assert [row["ids_crc32"] for row in sums] == [zlib.crc32(ids)] * 2
 
 
+def test_units_are_found_when_few_are_kept(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_counts, "KEPT_UNITS", 3)
+    vocabulary, units = open(tokenizer_file, encoding="utf-8").read(), token_counts.UNITS.findall("one two three four five six one two seven one eight two")
+    ids, counts = token_files.UnitIds(vocabulary), token_counts._compiled(vocabulary)
+    ids.learn([units])
+    expected = ids.tokenizer.encode("".join(units), add_special_tokens=False).ids
+    assert np.frombuffer(b"".join(map(ids.__getitem__, units)), "<u4").tolist() == expected
+    assert counts.of(units) == len(expected)
+
+
 def test_languages_of_held_out_documents(spark, small_dir, odd_rows, no_rows):
     found = language_id.document_languages(spark, small_dir).where("held_out").join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id")
     assert found.where("lang = lang_pred").count() >= 0.85 * found.count()

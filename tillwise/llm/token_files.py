@@ -30,6 +30,10 @@ WRITE_OPTIONS = {
 ROWS_AT_ONCE = 500
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class UnitIds(Recent):
     """Ids (little-endian 32-bit) of units of text, as the tokenizers library gives them.
 
@@ -45,11 +49,14 @@ class UnitIds(Recent):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    def make(self, unit: str) -> bytes:
+        return _bytes(self.tokenizer.encode(unit, add_special_tokens=False).ids)
+
     def learn(self, texts: list[list[str]]) -> None:
-        """Encode all new units of some texts at once; ``self[unit]`` then finds them."""
+        """Encode the new units of some texts at once, which is faster than one by one."""
         new = list({unit for units in texts for unit in units if unit not in self and unit not in self.before})
         encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.before.update((unit, np.array(of.ids, "<u4").tobytes()) for unit, of in zip(new, encoded, strict=True))
+        self.before.update((unit, _bytes(of.ids)) for unit, of in zip(new, encoded, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -70,7 +77,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     added = StructType.fromDDL("part int, start bigint, n_tokens bigint, tokens array<int>")
     schema = StructType([rows.schema["doc_id"], *added.fields])
-    end = np.array([end_id], "<u4").tobytes()
+    end = _bytes([end_id])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, part, written = _ids(tokenizer.value), TaskContext.get().partitionId(), 0

@@ -6,11 +6,11 @@ import decimal
 import duckdb
 import pytest
 
-from tillwise.plans import auditing, modelling, publishing, reporting
+from tillwise.plans import auditing, deciding, modelling, publishing, reporting
 from tillwise.plans.reference_sql import reference_sql, reference_sql_names
 
 JOBS = {}
-for module in (auditing, modelling, reporting, publishing):
+for module in (auditing, modelling, reporting, publishing, deciding):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 JOBS["lookup_inventory_rows"] = auditing.lookup_inventory_rows
@@ -19,8 +19,6 @@ JOBS["lookup_inventory_rows"] = auditing.lookup_inventory_rows
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
-    if isinstance(v, float):
-        return round(v, 9)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
@@ -31,7 +29,14 @@ def _norm(v):
 
 
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows in a fixed order, sorted by their other values before their floats."""
+    rows = (tuple(_norm(v) for v in r) for r in rows)
+    return sorted(rows, key=lambda r: (repr([v for v in r if not isinstance(v, float)]), [v for v in r if isinstance(v, float)]))
+
+
+def _expected(rows):
+    """Rows to compare with: sums of floats may differ in their last digits."""
+    return [tuple(pytest.approx(v, rel=1e-10, abs=1e-10) if isinstance(v, float) else v for v in r) for r in _rows(rows)]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -46,7 +51,7 @@ def test_job_matches_reference_sql(spark, name, folder_name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     cur = con.execute(reference_sql(name))
     want_cols = [c[0] for c in cur.description]
-    want = _rows(cur.fetchall())
+    want = _expected(cur.fetchall())
     df = JOBS[name](spark, folder)
     assert df.columns == want_cols
     assert _rows(df.collect()) == want

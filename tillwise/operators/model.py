@@ -84,7 +84,7 @@ def checked_stores(dim_store: DataFrame) -> DataFrame:
     rules = [
         ("duplicate_store_key", F.col("_dup")),
         ("long_dimension_value", F.lit(False)),
-        ("null_store_id", F.col("store_id").isNull()),
+        ("null_store_key", F.col("store_id").isNull()),
         ("null_store_name", F.col("store_name").isNull()),
     ]
     long_any = F.lit(False)
@@ -99,7 +99,7 @@ def checked_products(dim_product: DataFrame) -> DataFrame:
     long_any = F.lit(False)
     for c, w in DIM_PRODUCT.widths.items():
         long_any = long_any | too_long(c, w)
-    rules = [("long_dimension_value", long_any), ("null_product_id", F.col("product_id").isNull())]
+    rules = [("long_dimension_value", long_any), ("null_product_key", F.col("product_id").isNull())]
     return dim_product.select(*PRODUCT_COLUMNS, reasons_column(rules).alias("reasons"))
 
 
@@ -157,13 +157,7 @@ def fact_rows(checked: DataFrame) -> DataFrame:
 
 def violation_summary(sales_checked: DataFrame, store_checked: DataFrame, product_checked: DataFrame) -> DataFrame:
     """Rows failing each rule (a row counts under each rule it fails); rules with none are absent."""
-    dim_codes = {"duplicate_store_key", "long_dimension_value", "null_store_id", "null_store_name", "null_product_id"}
-    parts = []
-    for df, restrict in ((sales_checked, False), (store_checked, True), (product_checked, True)):
-        exploded = df.select(F.explode("reasons").alias("rule"))
-        if restrict:
-            exploded = exploded.where(F.col("rule").isin(sorted(dim_codes)))
-        parts.append(exploded)
+    parts = [df.select(F.explode("reasons").alias("rule")) for df in (sales_checked, store_checked, product_checked)]
     rules = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rules.groupBy("rule").agg(F.count(F.lit(1)).alias("violating_rows"))
 

@@ -4,8 +4,8 @@
         OR coalesce(length(channel) > 20, false) OR coalesce(length(customer_type) > 20, false)) FROM clean_sales
     UNION ALL SELECT 'long_transaction_id', count(*) FILTER (WHERE length(transaction_id) > 15) FROM clean_sales
     UNION ALL SELECT 'null_product_id', count(*) FILTER (WHERE product_id IS NULL) FROM clean_sales
-    UNION ALL SELECT 'null_store_id',
-        (SELECT count(*) FROM clean_sales WHERE store_id IS NULL) + (SELECT count(*) FROM dim_store WHERE store_id IS NULL)
+    UNION ALL SELECT 'null_store_id', count(*) FILTER (WHERE store_id IS NULL) FROM clean_sales
+    UNION ALL SELECT 'null_store_key', count(*) FILTER (WHERE store_id IS NULL) FROM dim_store
     UNION ALL SELECT 'null_transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM clean_sales
     UNION ALL SELECT 'null_txn_date', count(*) FILTER (WHERE txn_date IS NULL) FROM clean_sales
     UNION ALL SELECT 'unknown_product_id', count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM acc_product)) FROM clean_sales

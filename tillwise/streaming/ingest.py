@@ -208,28 +208,34 @@ class SalesIngest:
         self._write(closed, "closed_store_days", batch_id)
 
     def _append_fact(self, clean: DataFrame, batch_id: int) -> None:
-        """Append rows that pass every model rule but the repeated-id one, first landed id wins."""
+        """Append the rows that pass every rule; of an id's rows only the first to pass, ever.
+
+        All others are written as rejects with every reason that applies. An id counts as
+        repeated only for rows that landed after the one appended.
+        """
         checked = model.checked_sales(clean, self.store_ids, self.product_ids)
         checked = checked.withColumn("reasons", F.array_remove("reasons", "duplicate_transaction_id"))
-        candidates = checked.where(F.size("reasons") == 0)
         earlier = self._history("fact_sales", batch_id)
-        taken = None
-        if earlier is not None:
-            ids = candidates.select("transaction_id").distinct()
-            taken = earlier.select("transaction_id").join(ids, "transaction_id", "left_semi").withColumn("_taken", F.lit(True))
-        order = Window.partitionBy("transaction_id").orderBy(*LANDING_ORDER)
-        ranked = candidates.withColumn("_rank", F.row_number().over(order))
-        if taken is not None:
-            ranked = ranked.join(taken, "transaction_id", "left")
+        if earlier is None:
+            checked = checked.withColumn("_taken", F.lit(False))
         else:
-            ranked = ranked.withColumn("_taken", F.lit(None).cast("boolean"))
-        first = ranked.where((F.col("_rank") == 1) & F.col("_taken").isNull())
-        self._write(first.select(*CLEAN_SALES_COLUMNS), "fact_sales", batch_id)
-        late_ids = ranked.where((F.col("_rank") > 1) | F.col("_taken").isNotNull()).select(
-            "source_file", "line_number", "transaction_id", F.array(F.lit("duplicate_transaction_id")).alias("reasons")
+            taken = earlier.join(clean.select("transaction_id"), "transaction_id", "left_semi")
+            taken = taken.select("transaction_id", F.lit(True).alias("_taken"))
+            checked = checked.join(taken, "transaction_id", "left").withColumn("_taken", F.coalesce("_taken", F.lit(False)))
+
+        others = [c for c in CLEAN_SALES_COLUMNS if c not in LANDING_ORDER]
+        passed = checked.where((F.size("reasons") == 0) & ~F.col("_taken"))
+        first = passed.groupBy("transaction_id").agg(F.min(F.struct(*LANDING_ORDER, *others)).alias("row")).select("row.*")
+        self._write(first.select(*CLEAN_SALES_COLUMNS, "exported_at"), "fact_sales", batch_id)
+
+        appended = self.spark.read.parquet(join_path(self.path("fact_sales"), f"batch_id={batch_id}"))
+        appended = appended.select("transaction_id", F.struct(*LANDING_ORDER).alias("_appended"))
+        repeated = F.col("_taken") | F.coalesce(F.struct(*LANDING_ORDER) > F.col("_appended"), F.lit(False))
+        with_repeat = F.array_sort(F.array_append("reasons", F.lit("duplicate_transaction_id")))
+        rejects = checked.join(appended, "transaction_id", "left").select(
+            "source_file", "line_number", "transaction_id", F.when(repeated, with_repeat).otherwise(F.col("reasons")).alias("reasons")
         )
-        rejects = checked.where(F.size("reasons") > 0).select("source_file", "line_number", "transaction_id", "reasons")
-        self._write(rejects.unionByName(late_ids), "fact_rejects", batch_id)
+        self._write(rejects.where(F.size("reasons") > 0), "fact_rejects", batch_id)
 
     def run(self) -> None:
         """Process every file landed so far, then stop; a later call resumes from the checkpoint."""
@@ -281,7 +287,13 @@ class SalesIngest:
         )
 
     def closed_store_days(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("closed_store_days"))
+        """Store-days as emitted when they closed, with the batch that closed them."""
+        days = self.spark.read.parquet(self.path("closed_store_days"))
+        return days.select("store_id", "txn_date", "transaction_count", "gross_revenue", F.col("batch_id").cast("long"))
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact_sales")).select(*CLEAN_SALES_COLUMNS)
+
+    def fact_rejects(self) -> DataFrame:
+        """Clean rows that were not appended to the fact, with all reasons."""
+        return self.spark.read.parquet(self.path("fact_rejects")).drop("batch_id")

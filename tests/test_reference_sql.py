@@ -6,11 +6,11 @@ import decimal
 import duckdb
 import pytest
 
-from tillwise.plans import auditing, deciding, modelling, publishing, reporting
+from tillwise.plans import auditing, deciding, modelling, publishing, reporting, serving
 from tillwise.plans.reference_sql import reference_sql, reference_sql_names
 
 JOBS = {}
-for module in (auditing, modelling, reporting, publishing, deciding):
+for module in (auditing, modelling, reporting, publishing, deciding, serving):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 JOBS["lookup_inventory_rows"] = auditing.lookup_inventory_rows

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_fixture
-from tillwise.contracts import RAW_BUSINESS_COLUMNS
+from tillwise.contracts import RAW_BUSINESS_COLUMNS, RAW_SCHEMAS
 from tillwise.operators import reports
-from tillwise.plans import publishing
+from tillwise.plans import corrections, publishing, serving
+from tillwise.plans.frames import RetailFrames
+from tillwise.sources.catalog import point_table
 from tillwise.sources.exports import CSV_OPTIONS, read_csv_export_text, write_csv_export
 from tillwise.sources.raw import MissingColumnsError, read_raw
 
@@ -95,3 +97,73 @@ def test_very_long_negative_numbers_are_flagged(spark):
 
     rows = spark.createDataFrame([("-100000000000000000000",), ("-0.0",), ("0.4",), ("-x",), (None,)], "q string")
     assert [row[0] for row in rows.select(sign_of_text("q")).collect()] == [-1, 0, 1, None, None]
+
+
+def test_malformed_csv_lines_are_set_aside(spark, tmp_path):
+    folder, csv = write_fixture(spark, str(tmp_path / "in")), tmp_path / "csv"
+    csv.mkdir()
+    for table, columns in RAW_BUSINESS_COLUMNS.items():
+        read_raw(spark, folder, table).select(*columns).write.options(**CSV_OPTIONS).csv(f"{csv}/{table}.csv")
+    (csv / "inventory.csv" / "extra.csv").write_text(",".join(RAW_BUSINESS_COLUMNS["inventory"]) + "\nP-7,Ink\nP-8,Cup,Home,1,2,3.00,Acme\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_raw(spark, str(csv), "inventory").select("product_id").collect()
+    loaded = publishing.load_and_publish(spark, str(csv), str(tmp_path / "out"))
+    aside = spark.read.parquet(f"{tmp_path}/out/malformed/inventory").collect()
+    assert [(row["source_file"].rsplit("/", 1)[-1], row["line"]) for row in aside] == [("extra.csv", "P-7,Ink")]
+    keys = {row["key_value"] for row in serving.published_rows(loaded.store).where("table_name = 'dim_product'").collect()}
+    assert keys == {"P-1", "P-2", "P-3", "P-4", "P-8"}
+
+
+def test_named_tables_show_each_publish_and_never_lose_a_dimension_row(spark, tmp_path, monkeypatch):
+    folder, output = write_fixture(spark, str(tmp_path / "in")), str(tmp_path / "out")
+
+    def unknown_keys():
+        fact = spark.table("shop.fact_sales")
+        return [fact.join(spark.table(f"shop.{t}"), key, "left_anti").count() for t, key in (("dim_store", "store_id"), ("dim_product", "product_id"))]
+
+    seen = []
+
+    def watched(*args):
+        point_table(*args)
+        seen.append(unknown_keys())
+
+    monkeypatch.setattr(serving, "point_table", watched)
+    serving.serve_tables(spark, "shop", publishing.load_and_publish(spark, folder, output).outputs, str(tmp_path / "tables"))
+    first = {row["store_id"] for row in spark.table("shop.fact_sales").collect()}
+    # S-1 becomes S-9, a store that only the second publish knows
+    stores = spark.read.parquet(f"{folder}/store_locations.parquet").replace("S-1", "S-9").collect()
+    spark.createDataFrame(stores, RAW_SCHEMAS["store_locations"]).write.mode("overwrite").parquet(f"{folder}/store_locations.parquet")
+    serving.serve_tables(spark, "shop", publishing.load_and_publish(spark, folder, output).outputs, str(tmp_path / "tables"))
+    session = spark.newSession()
+    assert first == {"S-1", "S-2"} and {row["store_id"] for row in session.table("shop.fact_sales").collect()} == {"S-2", "S-9"}
+    assert {row["store_id"] for row in session.table("shop.dim_store").collect()} == {"S-2", "S-3", "S-9"}
+    assert session.table("shop.stg_sales").count() == 11
+    assert seen and all(counts == [0, 0] for counts in seen)
+
+
+def test_sales_detail_keeps_every_fact_row(spark, tmp_path):
+    rows = {row["transaction_id"]: row for row in serving.sales_detail_view(spark, write_fixture(spark, str(tmp_path))).collect()}
+    assert set(rows) == {"T1", "T2", "T3", "T4", "T5", "T6", "T7"}
+    assert (rows["T3"]["city"], rows["T3"]["product_name"], rows["T3"]["line_revenue"]) == (None, "Soap", Decimal("10.00"))
+    assert [rows[t]["line_revenue"] for t in ("T4", "T5", "T6", "T7")] == [None, None, None, Decimal("0.00")]
+
+
+def test_corrections_replace_the_fact_and_can_be_repeated(spark, tmp_path):
+    store = publishing.ModelStore(spark, str(tmp_path / "model"))
+    publishing.publish_model(RetailFrames(spark, write_fixture(spark, str(tmp_path / "in"))), store, str(tmp_path / "work"))
+    before = {row["transaction_id"]: row for row in store.read("fact_sales").collect()}
+    schema = "transaction_id string, quantity int, unit_price decimal(10,2)"
+    given = [("T4", 2, None), ("T6", 3, Decimal("5.00")), ("T1", None, None), ("T99", 1, None), (None, 1, None)]
+    for _ in range(2):
+        corrections.apply_corrections(store, spark.createDataFrame(given, schema))
+        after = {row["transaction_id"]: row for row in corrections.corrected_fact(store).collect()}
+        assert set(after) == set(before)
+        assert {key for key, row in after.items() if row["corrected"]} == {"T4", "T6"}
+        assert [tuple(after["T4"][c] for c in ("quantity", "unit_price", "flag_negative_quantity"))] == [(2, Decimal("1.00"), False)]
+        assert (after["T6"]["quantity"], after["T6"]["unit_price"]) == (3, Decimal("5.00"))
+        assert all(after[key][:10] == before[key][:10] for key in ("T1", "T2", "T3", "T5", "T7"))
+        assert {row[0] for row in store.read("unmatched_corrections").collect()} == {"T99", None}
+    version = store.published_version()
+    with pytest.raises(corrections.ConflictingCorrectionsError):
+        corrections.apply_corrections(store, spark.createDataFrame([("T4", 1, None), ("T4", 2, None)], schema))
+    assert store.published_version() == version

@@ -10,10 +10,10 @@ import argparse
 import logging
 import sys
 
-from tillwise.plans import auditing, capture_gap, modelling, publishing, reporting
+from tillwise.plans import auditing, capture_gap, deciding, modelling, publishing, reporting, serving
 from tillwise.session import build_session, remove_run_dirs
 
-JOB_MODULES = (auditing, modelling, reporting, publishing, capture_gap)
+JOB_MODULES = (auditing, modelling, reporting, publishing, capture_gap, deciding, serving)
 
 
 def find_job(name: str):
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--input", required=True)
     refresh.add_argument("--output", required=True)
     refresh.add_argument("--on-violation", choices=publishing.ON_VIOLATION, default="quarantine")
+    refresh.add_argument("--database", default=None, help="also show the staging and model tables by name in this database")
     job = sub.add_parser("job", help="run one job and show its result")
     job.add_argument("name")
     job.add_argument("--input", required=True)
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
             for rule, rows in err.summary:
                 print(f"blocked: {rule} ({rows} rows)")
             return 2
+        if args.database:
+            serving.serve_tables(spark, args.database, result.outputs, f"{args.output}/tables")
         for name, rows in result.counts:
             print(f"{name}\t{rows}")
         remove_run_dirs(spark)

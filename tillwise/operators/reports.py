@@ -46,6 +46,15 @@ def usable_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def sales_detail(fact: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Every fact row with its store, its product and its revenue (NULL unless it counts toward revenue)."""
+    stores = stores.select("store_id", "store_name", "city", "region")
+    products = products.select("product_id", "product_name", "category", "unit_cost", "supplier")
+    revenue = F.when(usable_condition(), line_revenue()).alias("line_revenue")
+    joined = fact.join(stores, "store_id", "left").join(products, "product_id", "left")
+    return joined.select(*fact.columns, *stores.columns[1:], *products.columns[1:], revenue)
+
+
 def _sum_revenue(c: str = "line_revenue") -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE)
 

@@ -54,12 +54,16 @@ def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_cleaning_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What cleaning did with the raw sales rows of ``folder``, in one row."""
+    return cleaning_ledger(RetailFrames(spark, folder))
+
+
+def cleaning_ledger(f: RetailFrames) -> DataFrame:
     """Every raw sales row accounted for: blank, duplicate, kept and kept-but-negative.
 
     One scan and one aggregate: blank rows group together like any other row, so the
     de-duplicating aggregate also counts them, and the ledger is a sum over its groups.
     """
-    f = RetailFrames(spark, folder)
     nulled = cleaning.nulled_sales(f.raw_sales)
     groups = first_copies(nulled, [*SALES_BUSINESS_COLUMNS, "blank"], list(LANDING_ORDER))
     negative = F.coalesce(parse_decimal_text(F.col("quantity")) < 0, F.lit(False))

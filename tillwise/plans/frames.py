@@ -21,24 +21,29 @@ from tillwise.sources.raw import read_raw
 
 
 class RetailFrames:
-    """Raw, clean, dimension and fact DataFrames for the raw tables in ``folder``."""
+    """Raw, clean, dimension and fact DataFrames for the raw tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A malformed line of a CSV export stops the job, unless ``skip_malformed`` is set by a
+    caller that stores such lines itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, skip_malformed: bool = False):
         self.spark = spark
         self.folder = folder
+        self.skip_malformed = skip_malformed
 
     # raw
     @cached_property
     def raw_stores(self) -> DataFrame:
-        return read_raw(self.spark, self.folder, "store_locations")
+        return read_raw(self.spark, self.folder, "store_locations", self.skip_malformed)
 
     @cached_property
     def raw_inventory(self) -> DataFrame:
-        return read_raw(self.spark, self.folder, "inventory")
+        return read_raw(self.spark, self.folder, "inventory", self.skip_malformed)
 
     @cached_property
     def raw_sales(self) -> DataFrame:
-        return read_raw(self.spark, self.folder, "sales_transactions")
+        return read_raw(self.spark, self.folder, "sales_transactions", self.skip_malformed)
 
     # clean
     @cached_property

@@ -43,7 +43,7 @@ from tillwise.plans.frames import RetailFrames
 from tillwise.session import join_path, new_run_dir
 from tillwise.sources.catalog import create_tables, describe_tables
 from tillwise.sources.exports import read_csv_export_text, retype, write_csv_export
-from tillwise.sources.raw import raw_table_path
+from tillwise.sources.raw import malformed_lines, raw_table_path
 
 LOG = logging.getLogger("tillwise")
 ON_VIOLATION = ("fail", "quarantine")
@@ -351,30 +351,38 @@ class RunProgress:
         touch(self.spark, join_path(self.folder, name))
 
 
-def full_refresh(
+@dataclass
+class LoadedModel:
+    """What a run has loaded and published: its clean tables, the model and where each table lies."""
+
+    clean: MaterializedFrames
+    store: ModelStore
+    outputs: dict[str, str]
+    progress: RunProgress
+
+
+def load_and_publish(
     spark: SparkSession,
     inputs: str,
     output: str,
     on_violation: str = "quarantine",
     on_step: Callable[[str], None] | None = None,
-) -> RefreshResult:
-    """Raw exports to clean exports, staging, model, validation and reports, in one call.
+) -> LoadedModel:
+    """Raw exports to clean exports, staging and the published model.
 
-    Every call publishes the exports as they are now. Only a run that was stopped is
-    resumed: if the last run into ``output`` did not finish and had the same input files
-    and ``on_violation``, the tables it completed are kept.
+    Lines of CSV exports that do not parse are stored under ``malformed`` with their file
+    and text; the run goes on with the others.
     """
     step = on_step or (lambda _s: None)
-    f = RetailFrames(spark, inputs)
     outputs: dict[str, str] = {}
-    counts: list[tuple[str, int]] = []
-
     progress = RunProgress(spark, join_path(output, "_runs"), f"{input_fingerprint(spark, inputs)}-{on_violation}")
 
     # clean tables, materialised once: every later step reads them
     step("clean")
     clean = join_path(output, "clean_tables")
     if not progress.has("clean_tables"):
+        f = RetailFrames(spark, inputs, skip_malformed=True)
+        set_malformed_aside(spark, inputs, join_path(output, "malformed"))
         f.clean_stores.write.mode("overwrite").parquet(join_path(clean, "stores"))
         f.clean_inventory.write.mode("overwrite").parquet(join_path(clean, "inventory"))
         f.clean_sales_rows.write.mode("overwrite").parquet(join_path(clean, "sales"))
@@ -408,17 +416,50 @@ def full_refresh(
         progress.mark("model")
     for name in (*MODEL_TABLE_NAMES, "rejects_sales", "rejects_store", "rejects_product"):
         outputs[name] = store.table_path(name)
+    return LoadedModel(m, store, outputs, progress)
+
+
+def set_malformed_aside(spark: SparkSession, inputs: str, folder: str) -> None:
+    """Store the lines of each CSV export that do not parse, and log how many there are."""
+    for table in RAW_SCHEMAS:
+        if raw_table_path(spark, inputs, table).endswith(".csv"):
+            path = join_path(folder, table)
+            malformed_lines(spark, inputs, table).write.mode("overwrite").parquet(path)
+            LOG.info("%s malformed_lines=%d", table, spark.read.parquet(path).count())
+
+
+def staged_and_model_counts(loaded: LoadedModel) -> DataFrame:
+    """Rows of each staging and model table."""
+    names = (STG_STORE.name, STG_PRODUCT.name, STG_SALES.name, *MODEL_TABLE_NAMES)
+    return validation.table_counts({name: loaded.store.spark.read.parquet(loaded.outputs[name]) for name in names})
+
+
+def full_refresh(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    on_violation: str = "quarantine",
+    on_step: Callable[[str], None] | None = None,
+) -> RefreshResult:
+    """Raw exports to clean exports, staging, model, validation and reports, in one call.
+
+    Every call publishes the exports as they are now. Only a run that was stopped is
+    resumed: if the last run into ``output`` did not finish and had the same input files
+    and ``on_violation``, the tables it completed are kept.
+    """
+    step = on_step or (lambda _s: None)
+    loaded = load_and_publish(spark, inputs, output, on_violation, on_step)
+    m, store, outputs = loaded.clean, loaded.store, loaded.outputs
+    counts: list[tuple[str, int]] = []
 
     # validation and reports over the published model
     step("reports")
     fact, stores, products = store.read("fact_sales"), store.read("dim_store"), store.read("dim_product")
-    staged = {c.name: spark.read.parquet(outputs[c.name]) for c in (STG_STORE, STG_PRODUCT, STG_SALES)}
-    table_sizes = validation.table_counts({**staged, "dim_store": stores, "dim_product": products, "fact_sales": fact})
     staged_sales = m.clean_sales
     pack = report_pack(fact, stores, products)
     pack.update(
         {
-            "table_row_counts": table_sizes,
+            "table_row_counts": staged_and_model_counts(loaded),
             "staging_store_orphans": validation.orphan_rows(
                 staged_sales, m.dim_store, "store_id", ["source_file", "line_number", "transaction_id", "store_id"]
             ),
@@ -437,9 +478,9 @@ def full_refresh(
 
     # logs: cleaning ledger and null counts, checked against the materialised tables
     step("ledger")
-    from tillwise.plans.auditing import SALES_CLEAN_VALUE_COLUMNS, sales_cleaning_ledger
+    from tillwise.plans.auditing import SALES_CLEAN_VALUE_COLUMNS, cleaning_ledger
 
-    ledger = [tuple(r) for r in sales_cleaning_ledger(spark, inputs).collect()]
+    ledger = [tuple(r) for r in cleaning_ledger(RetailFrames(spark, inputs, skip_malformed=True)).collect()]
     if ledger and ledger[0][3] != m.clean_sales_rows.count():
         raise LoadMismatchError("cleaning ledger does not reconcile with the clean sales table")
     nulls = [tuple(r) for r in null_counts(m.clean_sales, SALES_CLEAN_VALUE_COLUMNS).collect()]
@@ -462,13 +503,13 @@ def full_refresh(
         ("clean_sales_export", m.clean_sales_rows.count()),
         ("write_clean_exports", len(EXPORT_TABLES)),
         ("load_staging_dimensions", 2),
-        ("load_staging_sales", staged["stg_sales"].count()),
+        ("load_staging_sales", spark.read.parquet(outputs["stg_sales"]).count()),
         ("publish_star_schema", len(MODEL_TABLE_NAMES)),
         ("sales_cleaning_ledger", len(ledger)),
         ("sales_null_counts", len(nulls)),
     ]
     counts += [(r["report_name"], int(r["row_count"])) for r in written.collect()]
-    progress.mark("finished")
+    loaded.progress.mark("finished")
     return RefreshResult(outputs, counts, ledger, nulls)
 
 
@@ -589,8 +630,7 @@ def model_build_fail_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per staging and model table after loading and publishing."""
-    result = full_refresh(spark, folder, new_run_dir(spark, "counts"))
-    return spark.read.parquet(result.outputs["table_row_counts"])
+    return staged_and_model_counts(load_and_publish(spark, folder, new_run_dir(spark, "counts")))
 
 
 def client_report_pack(spark: SparkSession, folder: str) -> DataFrame:

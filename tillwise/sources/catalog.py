@@ -24,7 +24,13 @@ REQUIRED_PROPERTY = "tillwise.required"
 
 
 def _ddl(contract: TableContract) -> str:
-    return ", ".join(f"`{n}` {t.simpleString()}" for n, t in contract.columns)
+    defaults = {name: f" DEFAULT {str(value).lower()}" for name, value in contract.defaults.items()}
+    return ", ".join(f"`{n}` {t.simpleString()}{defaults.get(n, '')}" for n, t in contract.columns)
+
+
+def point_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Let a declared table show the Parquet files in ``path``, by one change in the catalog."""
+    spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
 
 
 def create_tables(

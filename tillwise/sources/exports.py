@@ -23,6 +23,8 @@ CSV_OPTIONS = {
 }
 #: Stands for a quoted empty text while reading, which would otherwise be NULL like an empty field.
 EMPTY_TEXT = "\u0001"
+#: Column with the text of a record that does not fit the header.
+MALFORMED = "_malformed"
 #: A file that may hold line breaks in values is read by one task.
 ROWS_PER_FILE = 1_000_000
 
@@ -47,19 +49,29 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     to_export_text(df).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, *more: Column) -> DataFrame:
-    """Read headered CSV files as text columns named by their header; a malformed line stops the job.
+def read_csv_records(spark: SparkSession, path: str, keep_malformed: bool, *more: Column) -> DataFrame:
+    """Read headered CSV files as text columns named by their header, which all files must share.
 
     Empty fields are NULL, quoted empty fields empty texts; white space and line breaks stay.
-    ``more`` columns, such as file metadata, are added.
+    A record with more or fewer fields than the header stops the job, or with
+    ``keep_malformed`` has its text in the column ``MALFORMED``. ``more`` columns, such as
+    file metadata, are added.
     """
-    text = spark.read.options(**{**CSV_OPTIONS, "emptyValue": EMPTY_TEXT}, multiLine=True, mode="FAILFAST").csv(path)
-    return text.select(*(F.when(F.col(f"`{c}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")).alias(c) for c in text.columns), *more)
+    options = {**CSV_OPTIONS, "emptyValue": EMPTY_TEXT, "multiLine": "true"}
+    names = spark.read.options(**options).csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*names, MALFORMED)])
+    # Every field is parsed, even if unused: otherwise a short or long record would pass.
+    options |= {"enforceSchema": "false", "columnPruning": "false", "columnNameOfCorruptRecord": MALFORMED}
+    text = spark.read.schema(schema).options(**options, mode="PERMISSIVE" if keep_malformed else "FAILFAST").csv(path)
+    values = (F.when(F.col(f"`{c}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")).alias(c) for c in names)
+    # Spark refuses to read this column alone, so it is taken from an array with another one.
+    malformed = F.element_at(F.array(MALFORMED, F.col(f"`{names[0]}`")), 1).alias(MALFORMED)
+    return text.select(*values, malformed, *more)
 
 
 def read_csv_export_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read an export folder back, every field as text; ``columns`` names them by position."""
-    text = read_csv_text(spark, path)
+    text = read_csv_records(spark, path, False).drop(MALFORMED)
     return text.toDF(*columns) if columns else text
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.contracts import RAW_BUSINESS_COLUMNS, RAW_SCHEMAS
 from tillwise.functions.text import is_marker_or_null
 from tillwise.session import join_path
-from tillwise.sources.exports import read_csv_text
+from tillwise.sources.exports import MALFORMED, read_csv_records
 
 
 class MissingColumnsError(ValueError):
@@ -33,34 +33,44 @@ def raw_table_path(spark: SparkSession, folder: str, table: str) -> str:
     return csv if _exists(spark, csv) else join_path(folder, f"{table}.parquet")
 
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: str, skip_malformed: bool = False) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema.
 
     A declared column that the stored table lacks stops the intake, instead of silently
-    reading as NULL.
+    reading as NULL. So does a malformed CSV line, unless ``skip_malformed`` leaves it to
+    ``malformed_lines``.
     """
     path, schema = raw_table_path(spark, folder, table), RAW_SCHEMAS[table]
-    stored = read_export_csv(spark, path, table) if path.endswith(".csv") else spark.read.parquet(path)
+    is_csv = path.endswith(".csv")
+    stored = read_export_csv(spark, path, table, skip_malformed) if is_csv else spark.read.parquet(path)
     missing = sorted(set(schema.names) - set(stored.columns))
     if missing:
         raise MissingColumnsError(f"{table}: missing declared columns {missing}")
-    return stored.select(*schema.names) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
+    return stored.select(*schema.names) if is_csv else spark.read.schema(schema).parquet(path)
 
 
-def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, table: str, skip_malformed: bool = False) -> DataFrame:
     """Headered CSV exports as text, with the lineage columns that the table declares.
 
-    Columns bind by header. ``line_number`` counts records from 2, as line 1 is the header;
-    ``exported_at`` is when the file was written. A malformed line stops the job.
+    All files must have the same header. ``line_number`` counts records from 2, as line 1 is
+    the header; ``exported_at`` is when the file was written.
     """
+    well_formed = F.col(MALFORMED).isNull()
     if "source_file" not in RAW_SCHEMAS[table].names:
-        return read_csv_text(spark, path)
+        return read_csv_records(spark, path, skip_malformed).where(well_formed).drop(MALFORMED)
     # A file is read by one task, in order, so ids within a file are consecutive.
     lineage = F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("exported_at")
-    rows = read_csv_text(spark, path, *lineage, F.monotonically_increasing_id().alias("_id"))
+    rows = read_csv_records(spark, path, skip_malformed, *lineage, F.monotonically_increasing_id().alias("_id"))
     first = rows.groupBy("source_file").agg(F.min("_id").alias("_first"))
     number = (F.col("_id") - F.col("_first") + 2).cast("int")
-    return rows.join(first, "source_file").withColumn("line_number", number).drop("_id", "_first")
+    return rows.where(well_formed).join(first, "source_file").withColumn("line_number", number).drop("_id", "_first", MALFORMED)
+
+
+def malformed_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The file and text of each record of a CSV export that does not fit its header."""
+    file = F.col("_metadata.file_path").alias("source_file")
+    records = read_csv_records(spark, raw_table_path(spark, folder, table), True, file)
+    return records.where(F.col(MALFORMED).isNotNull()).select("source_file", F.col(MALFORMED).alias("line"))
 
 
 def intake_report(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> DataFrame:

@@ -219,3 +219,18 @@ def test_main_text_of_pages(spark):
     assert [texts[n] for n in range(3)] == [f"Head {n}\nbold & text\nnext" for n in range(3)]
     assert [texts[10 + n] for n in range(3)] == [f"Head {n}\none {n}\nitem {n}\nmore {n}" for n in range(3)]
     assert texts[20] == texts[21] == ""
+
+
+def page_texts(spark, pages):
+    rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page) in enumerate(pages)]
+    return {row["page_id"]: row["text"] for row in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+
+
+def test_blocks_that_many_pages_share_are_left_out_of_articles(spark):
+    """Made-up pages: every article holds a notice and a box about its author; some are copies of one page."""
+    page = "<article><h1>Head %d</h1><p>Sale ends soon</p><p>own %d</p><div>Jo writes here</div></article>"
+    copy = "<article><h1>Same</h1><p>copied</p></article>"
+    texts = page_texts(spark, [("a", page % (n, n)) for n in range(8)] + [("b", copy)] * 8 + [("c", page % (n, n) if n < 25 else f"<article><p>other {n}</p></article>") for n in range(100)])
+    assert [texts[n] for n in range(8)] == [f"Head {n}\nown {n}" for n in range(8)]
+    assert [texts[n] for n in range(8, 16)] == ["Same\ncopied"] * 8
+    assert [texts[16 + n] for n in range(100)] == [f"Head {n}\nown {n}" if n < 25 else f"other {n}" for n in range(100)]

@@ -8,7 +8,8 @@ way, so tasks infer partial wrappers that are merged by host in two steps.
 
 The wrapper tells where a host keeps its articles: in ``article`` or ``main`` groups if it has
 any, otherwise wherever texts differ between pages. Groups that serve the page rather than the
-article (menus, footers, adverts, forms, comments, ...) are never part of it.
+article (menus, footers, adverts, forms, comments, ...) are never part of it. Last, blocks that many pages
+of a host share are left out, wherever they stand.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from tillwise.llm.row_keys import ROW_KEY, with_row_keys
 from tillwise.session import new_run_dir
 
 TOKENS = re.compile(
@@ -46,6 +49,8 @@ ARTICLE_WORDS = {"article", "main"}
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 WIDEST_GROUP = 4
+#: Different pages of a host that share a block which is no part of their articles; fewer will do if they are half of the host's.
+MANY_PAGES, MANY_OF_FEW_PAGES = 20, 5
 
 TEXT = "#text"
 
@@ -245,8 +250,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     folder = new_run_dir(spark, "wrappers")
     infer_wrappers(rows).write.parquet(folder)  # read back, their real size decides how they are joined
-    joined = rows.join(spark.read.parquet(folder), "host").select("page_id", "url", "html", "wrapper")
-    schema = joined.drop("html", "wrapper").schema.add("text", "string").add("n_chars", "long")
+    joined = rows.join(spark.read.parquet(folder), "host").select("page_id", "url", "host", "html", "wrapper")
+    schema = joined.drop("html", "wrapper").schema.add("blocks", ArrayType(StringType()))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, Group] = {}
@@ -257,11 +262,29 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                     if len(wrappers) >= 1000:
                         wrappers.clear()
                     wrappers[wrapper] = Group.from_list(json.loads(wrapper))
-                texts.append("\n".join(main_texts(parse(page.as_py() or ""), wrappers[wrapper])))
-            columns = [pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], *columns], schema.names)
+                texts.append(main_texts(parse(page.as_py() or ""), wrappers[wrapper]))
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(texts, pa.list_(pa.string()))], schema.names)
 
-    return joined.mapInArrow(extracted, schema)
+    text = F.array_join("blocks", "\n")
+    return without_shared_blocks(joined.mapInArrow(extracted, schema)).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+
+
+def without_shared_blocks(pages: DataFrame) -> DataFrame:
+    """Rows of ``host, blocks`` without the blocks that many different pages of the host have. Copies of a page count once."""
+    spark = pages.sparkSession
+    keyed = with_row_keys(pages)
+    hashes = F.array_sort(F.array_distinct(F.transform("blocks", lambda block: F.xxhash64(block))))
+    different = keyed.select("host", hashes.alias("hashes")).where(F.size("hashes") > 0).distinct()
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+    counted = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
+    counted = counted.where(F.col("n") >= MANY_OF_FEW_PAGES).join(sizes, "host")
+    folder = new_run_dir(spark, "shared-blocks")
+    counted.where((F.col("n") >= MANY_PAGES) | (2 * F.col("n") >= F.col("pages"))).select("host", "hash").write.parquet(folder)
+
+    shared = keyed.select(ROW_KEY, "host", F.explode(hashes).alias("hash")).join(spark.read.parquet(folder), ["host", "hash"])
+    shared = shared.groupBy(ROW_KEY).agg(F.collect_list("hash").alias("shared"))
+    own = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("shared", F.array().cast("array<bigint>")), F.xxhash64(block)))
+    return keyed.join(shared, ROW_KEY, "left").withColumn("blocks", own).select(*pages.columns)
 
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,3 +234,13 @@ def test_blocks_that_many_pages_share_are_left_out_of_articles(spark):
     assert [texts[n] for n in range(8)] == [f"Head {n}\nown {n}" for n in range(8)]
     assert [texts[n] for n in range(8, 16)] == ["Same\ncopied"] * 8
     assert [texts[16 + n] for n in range(100)] == [f"Head {n}\nown {n}" if n < 25 else f"other {n}" for n in range(100)]
+
+
+def test_articles_in_elements_named_like_page_parts_are_kept(spark):
+    """Made-up pages whose article stands in a body, div or form with a misleading name, and a host of one page."""
+    text = "<h1>Head %d</h1><p>first %d</p><p>second %d</p>"
+    around = ["<body class='has-sidebar'><nav>Menu</nav>%s<div class='ad'>Buy</div></body>", "<body><div class='content no-sidebar'>%s</div><footer>F</footer></body>", "<body><form><article>%s</article></form></body>"]
+    pages = [(f"h{kind}", of % (text % (n, n, n))) for kind, of in enumerate(around) for n in range(4)]
+    texts = page_texts(spark, [*pages, ("one", "<div><h1>Headline</h1><p>first</p><p>second</p><div>last</div></div>")])
+    assert [texts[n] for n in range(12)] == [f"Head {n % 4}\nfirst {n % 4}\nsecond {n % 4}" for n in range(12)]
+    assert texts[12] == "Headline\nfirst\nsecond\nlast"

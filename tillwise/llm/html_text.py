@@ -8,16 +8,18 @@ way, so tasks infer partial wrappers that are merged by host in two steps.
 
 The wrapper tells where a host keeps its articles: in ``article`` or ``main`` groups if it has
 any, otherwise wherever texts differ between pages. Groups that serve the page rather than the
-article (menus, footers, adverts, forms, comments, ...) are never part of it. Last, blocks that many pages
-of a host share are left out, wherever they stand.
+article (menus, footers, adverts, forms, comments, ...) are not part of it, unless the wrapper
+shows that a group only named like one holds most of the text. Last, blocks that many pages of
+a host share are left out, wherever they stand.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -49,6 +51,8 @@ ARTICLE_WORDS = {"article", "main"}
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 WIDEST_GROUP = 4
+#: Pages that must agree on a text before the wrapper takes it for constant.
+SEVERAL_PAGES = 3
 #: Different pages of a host that share a block which is no part of their articles; fewer will do if they are half of the host's.
 MANY_PAGES, MANY_OF_FEW_PAGES = 20, 5
 
@@ -56,21 +60,31 @@ TEXT = "#text"
 
 
 class Group:
-    """An element or a text slot of a wrapper. ``text`` is None where texts differ."""
+    """An element or a text slot of a wrapper. ``text`` is None where texts differ; ``pages`` agree on it otherwise.
 
-    __slots__ = ("key", "optional", "repeated", "text", "parts")
+    ``held`` counts the characters in an element that may only be named like one that serves
+    the page, and ``rest`` those that its pages have without it.
+    """
+
+    __slots__ = ("key", "optional", "repeated", "text", "parts", "pages", "held", "rest")
 
-    def __init__(self, key: str, text: str | None = "", parts: list[Group] | None = None, optional: bool = False, repeated: bool = False):
+    def __init__(
+        self, key: str, text: str | None = "", parts: list[Group] | None = None, optional: bool = False, repeated: bool = False, pages: int = 1, held: int = 0, rest: int = 0
+    ):
         self.key, self.text, self.parts, self.optional, self.repeated = key, text, parts or [], optional, repeated
+        self.pages, self.held, self.rest = pages, held, rest
+
+    def constant(self) -> bool:
+        return self.text is not None and self.pages >= SEVERAL_PAGES
 
     def to_list(self) -> list:
         """For storing; a text is only compared from then on, so its hash will do."""
         text = self.text and xxhash.xxh3_64_hexdigest(self.text)
-        return [self.key, text, [part.to_list() for part in self.parts], self.optional, self.repeated]
+        return [self.key, text, [part.to_list() for part in self.parts], self.optional, self.repeated, self.pages, self.held, self.rest]
 
     @classmethod
     def from_list(cls, of: list) -> Group:
-        return cls(of[0], of[1], [cls.from_list(part) for part in of[2]], of[3], of[4])
+        return cls(of[0], of[1], [cls.from_list(part) for part in of[2]], *of[3:])
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -115,10 +129,14 @@ def parse(page: str) -> Group:
     return root
 
 
-def merge(a: Group, b: Group) -> Group:
-    """The wrapper that matches whatever either of two groups of the same key matches."""
+def merge(a: Group, b: Group, pages: Callable[[int, int], int] = operator.add) -> Group:
+    """The wrapper that matches whatever either of two groups of the same key matches.
+
+    ``pages`` tells how many pages both have: the sum, or the larger number for groups of the same pages.
+    """
     text = a.text if a.text == b.text else None
-    return Group(a.key, text, align(a.parts, b.parts), a.optional or b.optional, a.repeated or b.repeated)
+    parts = align(a.parts, b.parts, pages)
+    return Group(a.key, text, parts, a.optional or b.optional, a.repeated or b.repeated, pages(a.pages, b.pages), a.held + b.held, a.rest + b.rest)
 
 
 def fold(parts: list[Group]) -> list[Group]:
@@ -129,7 +147,7 @@ def fold(parts: list[Group]) -> list[Group]:
         for width in range(1, WIDEST_GROUP + 1):
             one, two = out[-2 * width : -width], out[-width:]
             if len(one) == width and [group.key for group in one] == [group.key for group in two]:
-                out[-2 * width :] = [merge(x, y) for x, y in zip(one, two, strict=True)]
+                out[-2 * width :] = [merge(x, y, max) for x, y in zip(one, two, strict=True)]
                 for group in out[-width:]:
                     group.repeated = True
                 break
@@ -157,20 +175,20 @@ def matches(a: list[Group], b: list[Group]) -> list[tuple[int | None, int | None
     return out
 
 
-def align(a: list[Group], b: list[Group]) -> list[Group]:
+def align(a: list[Group], b: list[Group], pages: Callable[[int, int], int] = operator.add) -> list[Group]:
     a, b = fold(a), fold(b)
     out = []
     for i, j in matches(a, b):
         if i is not None and j is not None:
-            out.append(merge(a[i], b[j]))
+            out.append(merge(a[i], b[j], pages))
         else:
             only = a[i] if j is None else b[j]
-            out.append(Group(only.key, only.text, only.parts, True, only.repeated))
+            out.append(Group(only.key, only.text, only.parts, True, only.repeated, only.pages, only.held, only.rest))
     return fold(out)
 
 
 def folded(group: Group) -> Group:
-    return Group(group.key, group.text, fold([folded(part) for part in group.parts]))
+    return Group(group.key, group.text, fold([folded(part) for part in group.parts]), held=group.held, rest=group.rest)
 
 
 def serves_page(key: str) -> bool:
@@ -178,21 +196,47 @@ def serves_page(key: str) -> bool:
     return tag in PAGE_ELEMENTS or not PAGE_WORDS.isdisjoint(words)
 
 
-def is_article(key: str) -> bool:
-    return not serves_page(key) and not ARTICLE_WORDS.isdisjoint(key.split(" "))
+def named_only(key: str) -> bool:
+    """Whether only its names say that a group serves the page, or it is a form: either may stand around an article."""
+    return serves_page(key) and key.split(" ")[0] not in PAGE_ELEMENTS - {"form"}
+
+
+def _chars(group: Group, enter: Callable[[str], bool]) -> int:
+    return sum(len(part.text) if part.key == TEXT else _chars(part, enter) for part in group.parts if enter(part.key))
+
+
+def weigh(group: Group, around: int = 0) -> None:
+    """Set ``held`` and ``rest`` of the groups of a page that are only named like ones that serve it."""
+    rest = around + _chars(group, lambda key: not serves_page(key))
+
+    def visit(of: Group) -> None:
+        for part in of.parts:
+            if named_only(part.key):
+                part.held, part.rest = _chars(part, lambda key: not serves_page(key) or named_only(key)), rest
+                weigh(part, rest)
+            elif not serves_page(part.key):
+                visit(part)
+
+    visit(group)
+
+
+def _varies(group: Group) -> bool:
+    return any(not part.constant() if part.key == TEXT else _varies(part) for part in group.parts)
 
 
-def _any(group: Group, test) -> bool:
-    return test(group) or any(_any(part, test) for part in group.parts if not serves_page(part.key))
+def holds_main_text(match: Group | None) -> bool:
+    """Whether a wrapper's group has most of its pages' text, and not the same on all."""
+    return match is not None and match.held > 2 * match.rest and _varies(match)
 
 
 def main_texts(page: Group, wrapper: Group) -> list[str]:
     """The texts of a page that its host's wrapper places in the article, in page order."""
-    in_article = _any(wrapper, lambda group: is_article(group.key)) and _any(page, lambda group: is_article(group.key))
-    has_slots = _any(wrapper, lambda group: group.key == TEXT and group.text is None)
-    texts: list[str] = []
+    has_slots, in_article = _varies(wrapper), False
+    texts: list[tuple[str, bool, bool]] = []
 
     def walk(group: Group, pattern: list[Group], inside: bool) -> None:
+        nonlocal in_article
+        in_article |= inside
         at = 0
         for part in group.parts:
             # The next group of this key; a repeated one matches again.
@@ -203,13 +247,12 @@ def main_texts(page: Group, wrapper: Group) -> list[str]:
             if match is not None:
                 at = found if match.repeated else found + 1
             if part.key == TEXT:
-                if inside or (not in_article and (match is None or match.text is None or not has_slots)):
-                    texts.append(part.text)
-            elif not serves_page(part.key) and not (part.key.startswith("header") and not inside):
-                walk(part, match.parts if match else [], inside or (in_article and is_article(part.key)))
+                texts.append((part.text, inside, has_slots and match is not None and match.constant()))
+            elif (not serves_page(part.key) or (named_only(part.key) and holds_main_text(match))) and (inside or not part.key.startswith("header")):
+                walk(part, match.parts if match else [], inside or not ARTICLE_WORDS.isdisjoint(part.key.split(" ")))
 
     walk(page, wrapper.parts, False)
-    return texts
+    return [text for text, inside, constant in texts if (inside if in_article else not constant)]
 
 
 def _merged_by(wrappers: DataFrame, *keys: str) -> DataFrame:
@@ -231,7 +274,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         part, found = TaskContext.get().partitionId(), {}
         for batch in batches:
             for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                page = folded(parse(page.as_py() or ""))
+                page = parse(page.as_py() or "")
+                weigh(page)
+                page = folded(page)
                 found[host] = merge(found[host], page) if host in found else page
         rows = [{"host": host, "part": part % 64, "wrapper": json.dumps(of.to_list())} for host, of in found.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())]))

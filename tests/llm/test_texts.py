@@ -221,6 +221,19 @@ def test_main_text_of_pages(spark):
     assert texts[20] == texts[21] == ""
 
 
+def test_numbers_and_dates_in_usual_groupings_are_replaced():
+    """All numbers here are made up."""
+    values = ["+14155550123", "4155550123", "+1 415 5550123", "06 12 34 56 78", "+33 1 23 45 67 89", "0171/1234567", "612 34 56 78", "4111 1111 1111 1111", "3/4/2021", "2021-3-4"]
+    for value in values:
+        new, count = pseudonyms.pseudonymise(f"see {value}.", b"test")
+        assert count == 1 and not set(re.findall(r"\d{4,}", value)) & set(re.findall(r"\d{4,}", new)), value
+        if "2021" not in value:
+            assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"see {value}."), value
+    grouped, plain = (pseudonyms.pseudonymise(value, b"test")[0] for value in ("(415) 555-0123", "4155550123"))
+    assert re.sub(r"\D", "", grouped) == plain
+    assert pseudonyms.pseudonymise("1, 2, 3 and 3.14159265358", b"test")[1] == 0
+
+
 def page_texts(spark, pages):
     rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page) in enumerate(pages)]
     return {row["page_id"]: row["text"] for row in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}

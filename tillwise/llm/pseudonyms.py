@@ -22,16 +22,33 @@ from pyspark.sql.types import StructType
 ROUNDS = 8
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
+#: Country calling codes; after the first two groups, a national number has 10 or 9 digits, after others 7 to 12.
+TEN_DIGITS, NINE_DIGITS = "1|7|30|52|57|90|91", "27|31|33|34|41|48|56|61|351"
+CODES = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|2[1-689]\d|3[578]\d|42\d|5[09]\d|6[789]\d|8[0578]\d|9[679]\d"
+MARKS = r"\ ./\-\xa0\u202f"
+#: A digit after any usual marks, and one that may begin a new group if that has two digits or more.
+DIGIT, GROUPED = rf"(?:[{MARKS}()]{{0,3}}\d)", rf"(?:\d|(?:\)[{MARKS}]?|[{MARKS}])(?=\d\d)\d)"
+#: International numbers by country code; national ones with a trunk 0, of North America (10 digits) and of Spain (9).
+NUMBER = rf"""
+    (?:\+|00)\ ?(?:(?:{TEN_DIGITS}){DIGIT}{{10}}|(?:{NINE_DIGITS})(?:\ ?\(0\))?{DIGIT}{{9}}|(?:{CODES})(?:\ ?\(0\))?{DIGIT}{{7,12}})(?!\d)
+  | \(?0[1-9]{GROUPED}{{7,10}}(?!\d)
+  | (?:1[{MARKS}]?)?\(?[2-9]\d\d\)?[{MARKS}]?[2-9]\d\d[{MARKS}]?\d{{4}}(?!\d)
+  | [6-9]{GROUPED}{{8}}(?!\d)
+"""
+NUMBER_ALONE = re.compile(NUMBER, re.VERBOSE)
+#: What stays in front of a pseudonym: the country code or the trunk 0.
+PREFIX = re.compile(rf"(?:\+|00)\ ?(?:{CODES})(?:\ ?\(0\))?|\+\d{{1,3}}|\(?0|1(?=\D?\(?[2-9]\d\d\)?\D?[2-9]\d\d\D?\d{{4}}$)|", re.VERBOSE)
+
 PERSONAL = re.compile(
-    r"""
+    rf"""
     (?<![\w.+-])(?P<email>[\w.+-]*\w)(?=@[\w-]+(?:\.[\w-]+)+)
-  | (?<![\w.])(?P<secret>[0-9a-f]{16,128}|[0-9A-F]{16,128})(?!\w)
-  | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
-  | (?<![\w.-])(?P<day>\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w-])
-  | (?<![\w.-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-  | (?<!\w)(?P<iban>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
-  | (?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?!\w)
-  | (?<![\w.])(?P<card>\d(?:[ -]?\d){11,18})(?!\w)
+  | (?<![\w.])(?P<secret>[0-9a-f]{{16,128}}|[0-9A-F]{{16,128}})(?!\w)
+  | (?<![\w.])(?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
+  | (?<![\w.-])(?P<day>\d{{4}}-\d\d?-\d\d?|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w-])
+  | (?<![\w.-])(?P<ssn>\d{{3}}-\d\d-\d{{4}})(?![\w-])
+  | (?<!\w)(?P<iban>[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)(?!\w)
+  | (?<!\w)(?<!\d[.,])(?!\d{{4}}(?:[ -]\d{{4}}){{2}}[ -]\d)(?P<phone>{NUMBER}|(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}})(?!\w)
+  | (?<![\w.])(?P<card>\d(?:[ -]?\d){{11,18}})(?!\w)
     """,
     re.VERBOSE,
 )
@@ -98,7 +115,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 def _day(text: str, key: bytes) -> str:
     parts = [int(part) for part in re.split(r"\D", text)]
-    year_first, mark = text[4] == "-", text[2]
+    year_first, mark = text[4:5] == "-", re.search(r"\D", text)[0]
+    width = 1 if re.search(r"(?<!\d)[1-9](?!\d)", text) else 2
     orders = [parts] if year_first else [[parts[2], parts[1], parts[0]], [parts[2], parts[0], parts[1]]]
     for month_first, (year, month, day) in enumerate(orders):
         try:
@@ -107,7 +125,9 @@ def _day(text: str, key: bytes) -> str:
             continue
         if FIRST_DAY <= number <= LAST_DAY:
             new = date.fromordinal(FIRST_DAY + permute(number - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
-            return new.isoformat() if year_first else new.strftime(f"%m{mark}%d{mark}%Y" if month_first else f"%d{mark}%m{mark}%Y")
+            first, second = (new.month, new.day) if year_first or month_first else (new.day, new.month)
+            short = f"{first:0{width}d}{mark}{second:0{width}d}"
+            return f"{new.year}{mark}{short}" if year_first else f"{short}{mark}{new.year}"
     return text
 
 
@@ -121,8 +141,13 @@ def _iban(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}[ .-]?|", text)[0]
-    return country + permute_text(text[len(country) :], key, DIGITS)
+    """Permute until the number is again one of its kind; so the permutation stays one, in any grouping."""
+    kind = lambda of: (PREFIX.match(of)[0], NUMBER_ALONE.fullmatch(re.sub(r"[^\d+]", "", of)) is None)
+    prefix, new = PREFIX.match(text)[0], text
+    while True:
+        new = prefix + permute_text(new[len(prefix) :], key, DIGITS)
+        if kind(new) == kind(text):
+            return new
 
 
 def _secret(text: str, key: bytes) -> str:

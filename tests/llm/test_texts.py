@@ -234,6 +234,12 @@ def test_numbers_and_dates_in_usual_groupings_are_replaced():
     assert pseudonyms.pseudonymise("1, 2, 3 and 3.14159265358", b"test")[1] == 0
 
 
+def test_documents_are_packed_by_tokens(spark, small_dir, documents):
+    expected = Counter((row["doc_id"], row["n_tokens"]) for row in token_counts.document_token_counts(spark, small_dir).collect())
+    for packed in (packing.pack_documents(spark, small_dir), packing.pack_stage(spark, documents, small_dir)):
+        assert Counter((row["doc_id"], row["n_tokens"]) for row in packed.collect()) == expected
+
+
 def page_texts(spark, pages):
     rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page) in enumerate(pages)]
     return {row["page_id"]: row["text"] for row in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}

@@ -11,6 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.token_counts import count_tokens, default_tokenizer
+from tillwise.session import new_run_dir
+
 #: Lengths up to this are counted one by one; beyond it, each doubling has as many bins as given next.
 EXACT_LENGTHS = 512
 BINS_PER_DOUBLING = 128
@@ -83,10 +86,18 @@ def pack(rows: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
     return rows.join(sizes, ["padded_to", "slice"]).select("doc_id", "n_tokens", "padded_to", batch.alias("batch"))
 
 
+def pack_by_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The batch of every document, by its length in the tokenizer's tokens."""
+    spark = documents.sparkSession
+    folder = new_run_dir(spark, "token-counts")
+    count_tokens(documents, tokenizer_file or default_tokenizer()).write.parquet(folder)  # packing reads the lengths several times
+    return pack(spark.read.parquet(folder), F.col("n_tokens"), id_col="id")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch of every document, for a model that reads UTF-8 bytes as tokens."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet"), F.octet_length("text"))
+    """The batch of every document."""
+    return pack_by_tokens(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack(docs, F.octet_length("text"))
+    return pack_by_tokens(docs)

@@ -234,6 +234,22 @@ def test_numbers_and_dates_in_usual_groupings_are_replaced():
     assert pseudonyms.pseudonymise("1, 2, 3 and 3.14159265358", b"test")[1] == 0
 
 
+def test_repeated_and_unnamed_rows_keep_one_copy(spark, tmp_path):
+    """Made-up rows: one delivered three times, and near copies and a benchmark passage without an id."""
+    text = " ".join(f"w{n}" for n in range(60))
+    passage = " ".join(f"item{n}" for n in range(12))
+    other = " ".join(f"x{n}" for n in range(60))
+    rows = [(1, text)] * 3 + [(None, text + " more"), (None, other), (None, other + " end"), (2, passage + " a"), (None, "it says " + passage)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_duplicates.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(row["doc_id"], row["text"].split()[0]) for row in kept.collect()]
+    assert sorted(found, key=str) == [(1, "w0"), (2, "item0"), (None, "it"), (None, "x0")]
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = decontamination.drop_leaks(spark, docs, str(tmp_path)).collect()
+    assert len(clean) == 6 and not any("item1" in row["text"] for row in clean)
+
+
 def test_documents_are_packed_by_tokens(spark, small_dir, documents):
     expected = Counter((row["doc_id"], row["n_tokens"]) for row in token_counts.document_token_counts(spark, small_dir).collect())
     for packed in (packing.pack_documents(spark, small_dir), packing.pack_stage(spark, documents, small_dir)):

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.llm.row_keys import ROW_KEY, with_row_keys
 from tillwise.session import new_run_dir
 
 SEGMENT_WORDS = 1_000_000
@@ -257,6 +258,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    leaked = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("items") > 0)
-    # The leaked ids grow with the corpus, so they are never broadcast.
-    return docs.join(leaked.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_anti")
+    keyed = with_row_keys(docs)
+    leaked = find_leaks(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("items") > 0)
+    # The leaked rows grow with the corpus, so they are never broadcast.
+    return keyed.join(leaked.select(F.col("id").alias(ROW_KEY)).hint("merge"), ROW_KEY, "left_anti").select(*docs.columns)

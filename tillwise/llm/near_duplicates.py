@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.llm.components import connected_components, least_reached
+from tillwise.llm.row_keys import ROW_KEY, with_row_keys
 from tillwise.session import new_run_dir
 
 BANDS, ROWS = 32, 4
@@ -234,6 +235,10 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
+    """One row of each group of near copies: the one of the least id. Repeated rows are copies too, with or without an id."""
+    keyed = with_row_keys(docs)
+    components = near_duplicates(keyed, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW_KEY)
+    ranked = keyed.select(ROW_KEY, rank.alias("rank")).join(components.hint("merge"), ROW_KEY)
+    kept = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select(F.col("rank")[ROW_KEY].alias(ROW_KEY))
+    return keyed.join(kept.hint("merge"), ROW_KEY, "left_semi").select(*docs.columns)

@@ -250,6 +250,14 @@ def test_repeated_and_unnamed_rows_keep_one_copy(spark, tmp_path):
     assert len(clean) == 6 and not any("item1" in row["text"] for row in clean)
 
 
+def test_notices_are_boilerplate_on_hosts_of_any_size(spark):
+    """Made-up pages: 30 of a host's 8,000 hold little but the same notice."""
+    notice = " ".join(f"notice{n}" for n in range(30))
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(25)), lambda at: F.concat(F.lit("own"), F.col("id"), F.lit("x"), at)), " ")
+    rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, notice).otherwise(own).alias("text"), F.lit("host").alias("source"))
+    assert {row["doc_id"] for row in quality.judge(rows).where("not kept").select("doc_id").collect()} == set(range(30))
+
+
 def test_documents_are_packed_by_tokens(spark, small_dir, documents):
     expected = Counter((row["doc_id"], row["n_tokens"]) for row in token_counts.document_token_counts(spark, small_dir).collect())
     for packed in (packing.pack_documents(spark, small_dir), packing.pack_stage(spark, documents, small_dir)):

@@ -1,8 +1,8 @@
 """Quality rules: repetition inside a text, and lines that a host puts on many documents.
 
 All of it runs on Spark's own functions. Lines are compared by a hash of their lower-cased
-words. A line on more documents of a host than the limits allow is taken for boilerplate; a
-document of which too little is left without such lines is rejected.
+words. A line on more documents of a host than the limit allows, however many the host has, is
+taken for boilerplate; a document of which too little is left without such lines is rejected.
 """
 
 from __future__ import annotations
@@ -77,12 +77,11 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def judge(
-    documents: DataFrame, host_col: str = "source", max_documents: int = 20, max_share: float = 0.005, min_words: int = 20, min_left: float = 0.2
+    documents: DataFrame, host_col: str = "source", max_documents: int = 20, min_words: int = 20, min_left: float = 0.2
 ) -> DataFrame:
     """Measures and verdict for every row.
 
-    A line is boilerplate where it stands in more than ``max_documents`` rows of a host and
-    more than ``max_share`` of them. ``kept`` is false for a text that fails the base rules
+    A line is boilerplate where it stands in more than ``max_documents`` rows of a host. ``kept`` is false for a text that fails the base rules
     (under 20 words, or over 30 % of them repeated), or that without boilerplate has fewer
     than ``min_words`` words or less than ``min_left`` of them. A null text has no words; rows
     without a host form one host. Equal rows get equal results.
@@ -91,10 +90,8 @@ def judge(
     rows = documents.select("doc_id", "text", F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
     lines = rows.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("at", "entry"))
 
-    sizes = rows.groupBy("host").agg(F.count("*").alias("documents"))
     each = rows.select("host", F.explode(F.array_distinct(_lines(F.col("text"))["line"])).alias("line"))
-    counted = each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-    frequent = counted.join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "line")
+    frequent = each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
     folder = new_run_dir(spark, "frequent-lines")
     frequent.write.parquet(folder)  # read back, its real size decides how it is joined
 

@@ -264,6 +264,14 @@ def test_documents_are_packed_by_tokens(spark, small_dir, documents):
         assert Counter((row["doc_id"], row["n_tokens"]) for row in packed.collect()) == expected
 
 
+def test_texts_of_languages_not_learned_are_not_accepted(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet").where(F.length("text") > 500)
+    dictionaries = language_id.learn_dictionaries(rows.where(~language_id.held_out() & (F.col("lang") != "de")))
+    found = language_id.identify_language(rows.where(language_id.held_out()), dictionaries).groupBy(F.col("lang") == "de").agg(F.avg(F.col("lang_accepted").cast("int")))
+    accepted = dict(map(tuple, found.collect()))
+    assert accepted[False] > 0.95 and accepted[True] < 0.2
+
+
 def page_texts(spark, pages):
     rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page) in enumerate(pages)]
     return {row["page_id"]: row["text"] for row in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}

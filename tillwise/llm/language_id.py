@@ -2,8 +2,9 @@
 
 Each language has a dictionary of running text. A text's words are compressed with every
 dictionary; the one that leaves the fewest bytes names its language. Eight bits less make a language 256
-times as likely, which gives the score. A text whose best two sizes lie closer than
-``min_margin`` bytes is not accepted.
+times as likely, which gives the score. A text whose best two sizes differ by less than the share
+``min_margin`` of the best is not accepted: it may be of a language not learned, or of several.
+Texts of known languages mostly differ by 5 to 50 %, those of others by less than 2 %.
 """
 
 from __future__ import annotations
@@ -66,19 +67,19 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> dict[str, zstan
     return out
 
 
-def classify(text: str, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, int]:
-    """Language, score and margin in bytes to the next language."""
+def classify(text: str, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, float]:
+    """Language, score and margin to the next language, as a share of the text's compressed size."""
     if not compressors or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0, 0
+        return UNKNOWN, 0.0, 0.0
     data = _joined(words_of(text))
     sizes = sorted((len(of.compress(data)), lang) for lang, of in compressors.items())
     best = sizes[0][0]
     score = 1 / sum(256.0 ** max(best - size, -100) for size, _ in sizes)
-    return sizes[0][1], score, sizes[1][0] - best if len(sizes) > 1 else best
+    return sizes[0][1], score, (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
 
 
 def identify_language(
-    documents: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1, text_col: str = "text", prefix: str = "lang_"
+    documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, text_col: str = "text", prefix: str = "lang_"
 ) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_accepted`` to every row.
 

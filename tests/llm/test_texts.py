@@ -264,6 +264,16 @@ def test_documents_are_packed_by_tokens(spark, small_dir, documents):
         assert Counter((row["doc_id"], row["n_tokens"]) for row in packed.collect()) == expected
 
 
+def test_documents_are_written_to_their_shards(spark, small_dir, documents, monkeypatch):
+    written = []
+    write = sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda placed, path: (write(placed, path), written.append(path)))
+    found = {row["doc_id"]: (row["n_bytes"], row["shard"]) for row in sharding.document_shards(spark, small_dir, 4).collect()}
+    stored = spark.read.parquet(written[0]).collect()
+    assert {row["doc_id"]: row["text"] or "" for row in stored} == texts_of(documents)
+    assert {row["doc_id"]: (len((row["text"] or "").encode()), row["shard"]) for row in stored} == found
+
+
 def test_texts_of_languages_not_learned_are_not_accepted(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet").where(F.length("text") > 500)
     dictionaries = language_id.learn_dictionaries(rows.where(~language_id.held_out() & (F.col("lang") != "de")))

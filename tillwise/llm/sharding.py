@@ -13,6 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.session import new_run_dir
+
 #: A prime, about a hundred times as many slots as there may be shards.
 TABLE_SIZE = 65_537
 
@@ -56,7 +58,9 @@ def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> None
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
-    """The shard of every document, with its size in bytes."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    rows = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
-    return place(rows, [f"shard-{number:05d}" for number in range(shards)])
+    """Write all documents to their shards; the shard of every document, with its size in bytes, as the files have them."""
+    placed = place(spark.read.parquet(f"{folder}/documents.parquet"), [f"shard-{number:05d}" for number in range(shards)])
+    path = new_run_dir(spark, "shards")
+    write_shards(placed, path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    return written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "slot", "shard")

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on made-up rows and on the small documents table."""
 
+import json
 import random
 import re
 import zlib
@@ -8,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillwise.llm import decontamination, html_text, language_id, near_duplicates, packing, pseudonyms, quality, sharding, token_counts, token_files
 
@@ -88,8 +90,6 @@ def test_documents_of_boilerplate_are_rejected(spark):
 
 
 def test_token_counts_match_the_library(spark, documents, odd_rows, no_rows, tokenizer_file):
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(tokenizer_file)
     for rows in (documents, odd_rows, no_rows):
         expected = Counter((row["doc_id"], len(library.encode(row["text"] or "", add_special_tokens=False).ids)) for row in rows.collect())
@@ -103,8 +103,6 @@ def test_token_counts_match_the_library(spark, documents, odd_rows, no_rows, tok
 
 
 def test_token_files_round_trip(spark, documents, odd_rows, no_rows, tokenizer_file, tmp_path):
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(tokenizer_file)
     for number, rows in enumerate((documents, odd_rows, no_rows)):
         path = str(tmp_path / str(number))
@@ -123,12 +121,9 @@ def test_token_files_round_trip(spark, documents, odd_rows, no_rows, tokenizer_f
 
 def test_units_are_found_when_few_are_kept(tokenizer_file, monkeypatch):
     monkeypatch.setattr(token_counts, "KEPT_UNITS", 3)
-    vocabulary, units = open(tokenizer_file, encoding="utf-8").read(), token_counts.UNITS.findall("one two three four five six one two seven one eight two")
-    ids, counts = token_files.UnitIds(vocabulary), token_counts._compiled(vocabulary)
-    ids.learn([units])
-    expected = ids.tokenizer.encode("".join(units), add_special_tokens=False).ids
-    assert np.frombuffer(b"".join(map(ids.__getitem__, units)), "<u4").tolist() == expected
-    assert counts.of(units) == len(expected)
+    text = "one two three four five six one two seven one eight two"
+    counts = token_counts.UnitCounts(json.loads(open(tokenizer_file, encoding="utf-8").read()))
+    assert counts.of(token_counts.UNITS.findall(text)) == len(Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids)
 
 
 def test_languages_of_held_out_documents(spark, small_dir, odd_rows, no_rows):

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.token_counts import count_tokens, default_tokenizer
+from tillwise.llm.byte_bpe import with_token_lengths
+from tillwise.llm.token_counts import default_tokenizer
 from tillwise.session import new_run_dir
 
 #: Lengths up to this are counted one by one; beyond it, each doubling has as many bins as given next.
@@ -90,7 +91,7 @@ def pack_by_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> D
     """The batch of every document, by its length in the tokenizer's tokens."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "token-counts")
-    count_tokens(documents, tokenizer_file or default_tokenizer()).write.parquet(folder)  # packing reads the lengths several times
+    with_token_lengths(documents, tokenizer_file or default_tokenizer()).write.parquet(folder)  # packing reads the lengths several times
     return pack(spark.read.parquet(folder), F.col("n_tokens"), id_col="id")
 
 

@@ -38,7 +38,7 @@ KEPT_UNITS = 300_000
 KEPT_STATES = 400_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in vocabulary files: printable bytes are themselves, others follow from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
@@ -56,7 +56,7 @@ class State(NamedTuple):
 
 class Transducer:
     def __init__(self, vocabulary: dict):
-        letters = _byte_letters()
+        letters = byte_letters()
         raw = lambda token: bytes(map(letters.__getitem__, token))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in vocabulary["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}

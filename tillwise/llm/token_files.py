@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.llm.token_counts import UNITS, Recent, default_tokenizer
+from tillwise.llm.byte_bpe import byte_encoder
+from tillwise.llm.token_counts import default_tokenizer
 from tillwise.session import new_run_dir
 
 WRITE_OPTIONS = {
@@ -30,40 +30,6 @@ WRITE_OPTIONS = {
 ROWS_AT_ONCE = 500
 
 
-def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
-class UnitIds(Recent):
-    """Ids (little-endian 32-bit) of units of text, as the tokenizers library gives them.
-
-    A unit is white space and what follows it up to the next white space; byte-level BPE
-    always splits there, so a text's ids are those of its units in order.
-    """
-
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def make(self, unit: str) -> bytes:
-        return _bytes(self.tokenizer.encode(unit, add_special_tokens=False).ids)
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the new units of some texts at once, which is faster than one by one."""
-        new = list({unit for units in texts for unit in units if unit not in self and unit not in self.before})
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.before.update((unit, _bytes(of.ids)) for unit, of in zip(new, encoded, strict=True))
-
-
-@lru_cache(maxsize=1)
-def _ids(tokenizer: str) -> UnitIds:
-    return UnitIds(tokenizer)
-
-
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every row and write ``doc_id, part, start, n_tokens, tokens``, ascending by id.
 
@@ -77,18 +43,15 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     added = StructType.fromDDL("part int, start bigint, n_tokens bigint, tokens array<int>")
     schema = StructType([rows.schema["doc_id"], *added.fields])
-    end = _bytes([end_id])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, part, written = _ids(tokenizer.value), TaskContext.get().partitionId(), 0
+        encode, part, written = byte_encoder(tokenizer.value).encode, TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                texts = [UNITS.findall(text.as_py() or "") for text in batch["text"]]
-                ids.learn(texts)
-                data = [b"".join(map(ids.__getitem__, units)) + end for units in texts]
-                ends = np.cumsum([0, *(len(tokens) // 4 for tokens in data)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), "<i4")))
+                data = [np.append(encode(text.as_py() or ""), np.uint32(end_id)) for text in batch["text"]]
+                ends = np.cumsum([0, *map(len, data)])
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(data).astype(np.int32)))
                 columns = [pa.array(np.full(len(data), part, np.int32)), pa.array(ends[:-1] + written), pa.array(np.diff(ends)), tokens]
                 written += int(ends[-1])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], schema.names)

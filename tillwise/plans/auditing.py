@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.contracts import LANDING_ORDER, PRODUCT_COLUMNS, SALES_BUSINESS_COLUMNS
-from tillwise.functions.numbers import parse_decimal_text
+from tillwise.functions.numbers import sign_of_text
 from tillwise.functions.text import null_if_marker, title_case
 from tillwise.operators import audit, validation
 from tillwise.operators.cleaning import first_copies
@@ -66,7 +66,7 @@ def cleaning_ledger(f: RetailFrames) -> DataFrame:
     """
     nulled = cleaning.nulled_sales(f.raw_sales)
     groups = first_copies(nulled, [*SALES_BUSINESS_COLUMNS, "blank"], list(LANDING_ORDER))
-    negative = F.coalesce(parse_decimal_text(F.col("quantity")) < 0, F.lit(False))
+    negative = F.coalesce(sign_of_text(F.col("quantity")) < 0, F.lit(False))
     blank = F.col("blank")
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),

@@ -1,15 +1,13 @@
 """Streaming sales ingest: clean each landed export file once, exactly once.
 
 The landing folder is read as a file stream with the declared raw schema; files
-are taken oldest first, a bounded number per micro-batch. Each micro-batch is
-processed in ``foreachBatch``:
+are taken oldest first, a bounded number per micro-batch:
 
 1. missing-value markers become NULL and blank rows are dropped (counted);
-2. repeats within the batch collapse to their first landed copy (an aggregate);
-3. rows equal to a row kept by any earlier batch are dropped: the kept-row history
-   is probed with the batch's own keys, broadcast (their size is bounded by the
-   trigger), so the history is scanned but never shuffled;
-4. the kept rows are cleaned and written, with a ledger row, null counts,
+2. repeats are dropped, whichever file they came in: Spark's state store keeps one entry per
+   distinct row, with its first landed copy, so a batch looks up its own rows only and costs
+   the same however long the history is;
+3. the new rows are cleaned and written, with a ledger row, null counts,
    store-day revenue partials and appended fact rows.
 
 Every output of batch ``n`` is written to its own ``batch_id=n`` folder with
@@ -17,6 +15,9 @@ overwrite, and reads of earlier history exclude folders at or after ``n``. A bat
 replayed after a stop (Spark replays the last uncommitted batch from the
 checkpoint) therefore rewrites exactly what it wrote before: no row is lost or
 doubled, and files already committed are never read again.
+
+Rejected rows wait until a repaired dimension lets them in: ``replay_rejects`` appends those
+that now pass and takes them out of the rejects.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 
 from tillwise.contracts import CLEAN_SALES_COLUMNS, LANDING_ORDER, RAW_SCHEMAS, SALES_BUSINESS_COLUMNS
 from tillwise.operators import model
-from tillwise.operators.cleaning import first_copies
 from tillwise.operators.reports import REVENUE, line_revenue
 from tillwise.plans import cleaning
 from tillwise.session import join_path
@@ -55,14 +55,34 @@ LEDGER_SCHEMA = (
 STORE_DAY_OPEN_DAYS = 8
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def _utc_midnight_micros(date_col: Column) -> Column:
     return F.unix_date(date_col).cast("long") * F.lit(86_400_000_000)
 
 
+# State is kept on each executor's disk and its changes in the checkpoint, so that neither
+# memory nor the cost of a batch grows with the number of distinct rows.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Replay:
+    """What one replay wrote, and the last batch whose rejects it took."""
+
+    upto: int
+    folder: str
+
+    @property
+    def fact(self) -> str:
+        return join_path(self.folder, "fact_sales")
+
+    @property
+    def rejects(self) -> str:
+        return join_path(self.folder, "fact_rejects")
+
+
 @dataclass
 class SalesIngest:
     """Streaming clean-sales ingest from ``landing`` into tables under ``output``.
@@ -119,26 +139,11 @@ class SalesIngest:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        keys = list(SALES_BUSINESS_COLUMNS)
-        nulled = cleaning.nulled_sales(batch)
-        counts = nulled.agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if("blank").cast("bigint").alias("blank_rows"),
-            F.max("exported_at").alias("max_exported_at"),
-        )
-        groups = first_copies(nulled.where(~F.col("blank")), keys, list(LANDING_ORDER)).drop("copies")
-
-        # Drop rows already kept by an earlier batch.
-        seen = self._history("seen", batch_id)
-        if seen is not None:
-            probe = groups.select(*keys)
-            hits = seen.select(*keys).join(probe, _null_safe_match(seen, probe, keys), "left_semi")
-            groups = groups.join(hits, _null_safe_match(groups, hits, keys), "left_anti")
+        read = batch.where("is_count").select("copies", "blank_rows", "newest").collect()  # one row of counts
+        raw_rows, blank_rows, newest = read[0] if read else (0, 0, None)
+        new = batch.where(~F.col("is_count") & (F.col("first_seen") == F.col("last_seen"))).select(*SALES_BUSINESS_COLUMNS, "first.*")
         self._step(batch_id, "dedup")
-        self._write(groups, "seen", batch_id)
-        kept = spark.read.parquet(join_path(self.path("seen"), f"batch_id={batch_id}"))
-        clean = cleaning.standardise_sales(kept)
-        self._write(clean, "clean_sales", batch_id)
+        self._write(cleaning.standardise_sales(new), "clean_sales", batch_id)
         self._step(batch_id, "clean")
         clean = spark.read.parquet(join_path(self.path("clean_sales"), f"batch_id={batch_id}"))
 
@@ -160,18 +165,16 @@ class SalesIngest:
             F.count_if(eligible & ~on_time).cast("bigint").alias("too_late_rows"),
             *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in NULL_COUNT_COLUMNS],
         )
-        # two one-row aggregates of this batch, combined on the Spark driver as plain numbers
-        head = counts.collect()[0].asDict()
         kept_row = kept_counts.collect()[0].asDict()
         ledger_row = {
             "batch": batch_id,
-            "raw_rows": head["raw_rows"],
-            "blank_rows": head["blank_rows"],
-            "duplicate_rows": head["raw_rows"] - head["blank_rows"] - kept_row["clean_rows"],
+            "raw_rows": raw_rows,
+            "blank_rows": blank_rows,
+            "duplicate_rows": raw_rows - blank_rows - kept_row["clean_rows"],
             "clean_rows": kept_row["clean_rows"],
             "negative_rows": kept_row["negative_rows"],
             "too_late_rows": kept_row["too_late_rows"],
-            "max_exported_at": head["max_exported_at"],
+            "max_exported_at": newest,
             **{f"null_{c}": kept_row[f"null_{c}"] for c in NULL_COUNT_COLUMNS},
         }
         ledger = spark.createDataFrame([ledger_row], LEDGER_SCHEMA)
@@ -208,49 +211,132 @@ class SalesIngest:
         self._write(closed, "closed_store_days", batch_id)
 
     def _append_fact(self, clean: DataFrame, batch_id: int) -> None:
-        """Append the rows that pass every rule; of an id's rows only the first to pass, ever.
+        """Append the rows that pass every rule; all others are rejects.
 
-        All others are written as rejects with every reason that applies. An id counts as
-        repeated only for rows that landed after the one appended.
+        Ids that a replay appended count from the batch after it on.
         """
-        checked = model.checked_sales(clean, self.store_ids, self.product_ids)
+        earlier = [self._history("fact_sales", batch_id), *(self.spark.read.parquet(r.fact) for r in self._replays() if r.upto < batch_id)]
+        rows = clean.select(*CLEAN_SALES_COLUMNS, "exported_at")
+        self._settle(rows, [df for df in earlier if df is not None], *(join_path(self.path(t), f"batch_id={batch_id}") for t in ("fact_sales", "fact_rejects")))
+
+    def _settle(self, rows: DataFrame, earlier: list[DataFrame], fact: str, rejects: str) -> None:
+        """Write the rows that enter the fact to ``fact`` and all others, with every reason, to ``rejects``.
+
+        A row enters if it passes every rule and no row of ``earlier`` has its id; of an id's
+        rows only the first landed one does. An id counts as repeated only for rows that
+        landed after the one appended.
+        """
+        checked = model.checked_sales(rows, self.store_ids, self.product_ids)
         checked = checked.withColumn("reasons", F.array_remove("reasons", "duplicate_transaction_id"))
-        earlier = self._history("fact_sales", batch_id)
-        if earlier is None:
-            checked = checked.withColumn("_taken", F.lit(False))
-        else:
-            taken = earlier.join(clean.select("transaction_id"), "transaction_id", "left_semi")
+        if earlier:
+            known = reduce(DataFrame.union, [df.select("transaction_id") for df in earlier])
+            taken = known.join(rows.select("transaction_id"), "transaction_id", "left_semi")
             taken = taken.select("transaction_id", F.lit(True).alias("_taken"))
             checked = checked.join(taken, "transaction_id", "left").withColumn("_taken", F.coalesce("_taken", F.lit(False)))
+        else:
+            checked = checked.withColumn("_taken", F.lit(False))
 
         others = [c for c in CLEAN_SALES_COLUMNS if c not in LANDING_ORDER]
         passed = checked.where((F.size("reasons") == 0) & ~F.col("_taken"))
         first = passed.groupBy("transaction_id").agg(F.min(F.struct(*LANDING_ORDER, *others)).alias("row")).select("row.*")
-        self._write(first.select(*CLEAN_SALES_COLUMNS, "exported_at"), "fact_sales", batch_id)
+        first.select(*CLEAN_SALES_COLUMNS, "exported_at").write.mode("overwrite").parquet(fact)
 
-        appended = self.spark.read.parquet(join_path(self.path("fact_sales"), f"batch_id={batch_id}"))
-        appended = appended.select("transaction_id", F.struct(*LANDING_ORDER).alias("_appended"))
+        appended = self.spark.read.parquet(fact).select("transaction_id", F.struct(*LANDING_ORDER).alias("_appended"))
         repeated = F.col("_taken") | F.coalesce(F.struct(*LANDING_ORDER) > F.col("_appended"), F.lit(False))
         with_repeat = F.array_sort(F.array_append("reasons", F.lit("duplicate_transaction_id")))
-        rejects = checked.join(appended, "transaction_id", "left").select(
-            "source_file", "line_number", "transaction_id", F.when(repeated, with_repeat).otherwise(F.col("reasons")).alias("reasons")
+        rest = checked.join(appended, "transaction_id", "left").select(
+            *CLEAN_SALES_COLUMNS, "exported_at", F.when(repeated, with_repeat).otherwise(F.col("reasons")).alias("reasons")
+        )
+        rest.where(F.size("reasons") > 0).write.mode("overwrite").parquet(rejects)
+
+    # ------------------------------------------------------------- replays
+    def _names(self, *parts: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(join_path(self.output, *parts))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _replays(self) -> list[Replay]:
+        """Finished replays, oldest first."""
+        folders = [name for name in self._names("replays") if "done" in self._names("replays", name)]
+        return [Replay(int(name.split("-")[1]), self.path(join_path("replays", name))) for name in folders]
+
+    def replay_rejects(self, store_ids: DataFrame, product_ids: DataFrame) -> int:
+        """Judge all waiting rejects again by repaired dimension keys; returns how many sales were appended.
+
+        Rows already in the fact stay as they are. The appended rows and the remaining rejects
+        of a replay lie in a folder of their own and count once it is marked as done, so a
+        replay that was stopped changes nothing and the next one starts over. Run it while the
+        stream is stopped; rejects of a batch that the stream did not finish wait for the next
+        replay. Later batches check against the new keys.
+        """
+        self.store_ids, self.product_ids = store_ids, product_ids
+        batches = [int(name) for name in self._names("_checkpoint", "commits") if name.isdigit()]
+        if not batches:
+            return 0
+        upto = max(batches)
+        number = len(self._replays()) + 1
+        replay = Replay(upto, self.path(join_path("replays", f"{number:06d}-{upto}")))
+        earlier = [df for df in (self._history("fact_sales", upto + 1), *(self.spark.read.parquet(r.fact) for r in self._replays())) if df is not None]
+        self._settle(self._rejects(upto).drop("reasons"), earlier, replay.fact, replay.rejects)
+        appended = self.spark.read.parquet(replay.fact).count()
+        jvm = self.spark.sparkContext._jvm
+        done = jvm.org.apache.hadoop.fs.Path(join_path(replay.folder, "done"))
+        done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
+        return appended
+
+    def _rejects(self, upto: int | None = None) -> DataFrame:
+        """Rejected rows that wait: those the last replay left, and those of later batches."""
+        replays = self._replays()
+        rows = self.spark.read.parquet(self.path("fact_rejects"))
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        if replays:
+            rows = rows.where(F.col("batch_id") > replays[-1].upto)
+        rows = rows.drop("batch_id")
+        return rows.unionByName(self.spark.read.parquet(replays[-1].rejects)) if replays else rows
+
+    def _first_copies(self, raw: DataFrame) -> DataFrame:
+        """For each distinct row that a batch holds, its first landed copy and the batches that first and last held it.
+
+        The time of a batch is kept with its offsets, so a repeated batch sees the same one. One
+        more row, named by that time, counts what the batch read.
+        """
+        rows = cleaning.nulled_sales(raw).withColumn("batch_time", F.current_timestamp())
+        rows = rows.withColumn("is_count", F.explode(F.when(F.col("blank"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))))
+        keys = [F.when(~F.col("is_count"), F.col(c)).alias(c) for c in SALES_BUSINESS_COLUMNS]
+        return rows.groupBy("is_count", F.when(F.col("is_count"), F.col("batch_time")).alias("counted_at"), *keys).agg(
+            F.min(F.struct(*LANDING_ORDER)).alias("first"),
+            F.max("exported_at").alias("newest"),
+            F.count(F.lit(1)).alias("copies"),
+            F.count_if("blank").alias("blank_rows"),
+            F.min("batch_time").alias("first_seen"),
+            F.max("batch_time").alias("last_seen"),
         )
-        self._write(rejects.where(F.size("reasons") > 0), "fact_rejects", batch_id)
 
     def run(self) -> None:
         """Process every file landed so far, then stop; a later call resumes from the checkpoint."""
-        stream = (
+        raw = (
             self.spark.readStream.schema(RAW_SCHEMAS["sales_transactions"])
             .option("maxFilesPerTrigger", self.files_per_trigger)
             .parquet(self.landing)
         )
-        query = (
-            stream.writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        before = {key: self.spark.conf.get(key, None) for key in STATE_CONF}
+        for key, value in STATE_CONF.items():
+            self.spark.conf.set(key, value)
+        try:
+            query = (
+                self._first_copies(raw)
+                .writeStream.outputMode("update")
+                .foreachBatch(self.process_batch)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+            query.awaitTermination()
+        finally:
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
 
     # ------------------------------------------------------------- results
     def clean_sales(self) -> DataFrame:
@@ -292,8 +378,11 @@ class SalesIngest:
         return days.select("store_id", "txn_date", "transaction_count", "gross_revenue", F.col("batch_id").cast("long"))
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("fact_sales")).select(*CLEAN_SALES_COLUMNS)
+        """All appended rows; ``replayed`` tells those that a replay brought in."""
+        batches = self.spark.read.parquet(self.path("fact_sales")).select(*CLEAN_SALES_COLUMNS, F.lit(False).alias("replayed"))
+        replays = [self.spark.read.parquet(r.fact).select(*CLEAN_SALES_COLUMNS, F.lit(True).alias("replayed")) for r in self._replays()]
+        return reduce(DataFrame.union, replays, batches)
 
     def fact_rejects(self) -> DataFrame:
-        """Clean rows that were not appended to the fact, with all reasons."""
-        return self.spark.read.parquet(self.path("fact_rejects")).drop("batch_id")
+        """Clean rows that are not in the fact, with all reasons."""
+        return self._rejects().select("source_file", "line_number", "transaction_id", "reasons")

@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -282,14 +283,17 @@ def page_texts(spark, pages):
     return {row["page_id"]: row["text"] for row in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
 
 
-def test_blocks_that_many_pages_share_are_left_out_of_articles(spark):
-    """Made-up pages: every article holds a notice and a box about its author; some are copies of one page."""
+def test_blocks_that_a_host_has_in_one_place_are_left_out_of_articles(spark):
+    """Made-up pages: every article holds a notice and a box about its author; some are copies of one page.
+
+    On the third host only some pages have these blocks, so they are part of the articles.
+    """
     page = "<article><h1>Head %d</h1><p>Sale ends soon</p><p>own %d</p><div>Jo writes here</div></article>"
     copy = "<article><h1>Same</h1><p>copied</p></article>"
     texts = page_texts(spark, [("a", page % (n, n)) for n in range(8)] + [("b", copy)] * 8 + [("c", page % (n, n) if n < 25 else f"<article><p>other {n}</p></article>") for n in range(100)])
     assert [texts[n] for n in range(8)] == [f"Head {n}\nown {n}" for n in range(8)]
     assert [texts[n] for n in range(8, 16)] == ["Same\ncopied"] * 8
-    assert [texts[16 + n] for n in range(100)] == [f"Head {n}\nown {n}" if n < 25 else f"other {n}" for n in range(100)]
+    assert [texts[16 + n] for n in range(100)] == [f"Head {n}\nSale ends soon\nown {n}\nJo writes here" if n < 25 else f"other {n}" for n in range(100)]
 
 
 def test_articles_in_elements_named_like_page_parts_are_kept(spark):
@@ -300,3 +304,13 @@ def test_articles_in_elements_named_like_page_parts_are_kept(spark):
     texts = page_texts(spark, [*pages, ("one", "<div><h1>Headline</h1><p>first</p><p>second</p><div>last</div></div>")])
     assert [texts[n] for n in range(12)] == [f"Head {n % 4}\nfirst {n % 4}\nsecond {n % 4}" for n in range(12)]
     assert texts[12] == "Headline\nfirst\nsecond\nlast"
+
+
+def test_broken_and_deeply_nested_pages(spark, no_rows):
+    """Made-up pages: thousands of nested elements, a megabyte of unclosed quotes, and a megabyte of unclosed tags."""
+    deep = "<article>" + "<div>" * 5000 + "<p>deep</p>" + "</div>" * 5000 + "<p>after</p></article><p>outside</p>"
+    start = time.monotonic()
+    texts = page_texts(spark, [("a", deep), ("b", "<p>first</p>" + "<a b='" * 170_001), ("c", "<p>first</p>" + "<a " * 300_000), ("d", "<p>first</p>" + '<i x="1>word ' * 80_001)])
+    assert time.monotonic() - start < 60
+    assert texts[0] == "deep\nafter" and texts[1] == texts[2] == "first" and texts[3].startswith("first\nword")
+    assert html_text.extract_text(no_rows.selectExpr("doc_id page_id", "text url", "text html")).count() == 0

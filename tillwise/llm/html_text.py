@@ -9,8 +9,8 @@ way, so tasks infer partial wrappers that are merged by host in two steps.
 The wrapper tells where a host keeps its articles: in ``article`` or ``main`` groups if it has
 any, otherwise wherever texts differ between pages. Groups that serve the page rather than the
 article (menus, footers, adverts, forms, comments, ...) are not part of it, unless the wrapper
-shows that a group only named like one holds most of the text. Last, blocks that many pages of
-a host share are left out, wherever they stand.
+shows that a group only named like one holds most of the text. Nor is a text that the wrapper
+finds in one place on nearly all pages; a text that merely recurs stays.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import html
 import json
 import operator
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -26,15 +27,16 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from tillwise.llm.row_keys import ROW_KEY, with_row_keys
 from tillwise.session import new_run_dir
 
-TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
-    re.DOTALL | re.IGNORECASE,
+_TOKEN = (
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*+)(?P<attributes>%s)|<[!?][^>]*+(?:>|\Z)|(?P<text>[^<]++|<(?!/?[a-z]|[!?]))"
+)
+#: Attributes may hold ``>`` in quotes; where a quote is never closed, quotes mean nothing from there on.
+QUOTED, UNQUOTED = (
+    re.compile(_TOKEN % attributes, re.DOTALL | re.IGNORECASE) for attributes in (r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>", r"[^>]*+(?:>|\Z)")
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img input br".split())
@@ -53,38 +55,51 @@ CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1
 WIDEST_GROUP = 4
 #: Pages that must agree on a text before the wrapper takes it for constant.
 SEVERAL_PAGES = 3
-#: Different pages of a host that share a block which is no part of their articles; fewer will do if they are half of the host's.
-MANY_PAGES, MANY_OF_FEW_PAGES = 20, 5
+#: Pages that must agree on a text within an article, and the share of the host's pages that have its place.
+AGREEING_PAGES, NEARLY_ALL = 5, 0.9
+#: Elements nested deeper than this count as parts of the one around them, as in browsers.
+DEEPEST = 150
 
 TEXT = "#text"
 
 
 class Group:
-    """An element or a text slot of a wrapper. ``text`` is None where texts differ; ``pages`` agree on it otherwise.
+    """An element or a text slot. A page's slot has its ``text``.
 
-    ``held`` counts the characters in an element that may only be named like one that serves
-    the page, and ``rest`` those that its pages have without it.
+    A wrapper's slot has ``shared``, the hashes of the texts that every page has there, and
+    ``varies`` if pages differ in any text. ``held`` counts the characters in an element that
+    may only be named like one that serves the page, and ``rest`` those that its pages have
+    without it.
     """
 
-    __slots__ = ("key", "optional", "repeated", "text", "parts", "pages", "held", "rest")
+    __slots__ = ("key", "text", "parts", "shared", "varies", "optional", "repeated", "pages", "held", "rest")
 
-    def __init__(
-        self, key: str, text: str | None = "", parts: list[Group] | None = None, optional: bool = False, repeated: bool = False, pages: int = 1, held: int = 0, rest: int = 0
-    ):
-        self.key, self.text, self.parts, self.optional, self.repeated = key, text, parts or [], optional, repeated
-        self.pages, self.held, self.rest = pages, held, rest
+    def __init__(self, key: str, text: str = ""):
+        self.key, self.text, self.parts = key, text, []
+        self.shared = frozenset([xxhash.xxh3_64_intdigest(text)]) if text else frozenset()
+        self.varies = self.optional = self.repeated = False
+        self.pages, self.held, self.rest = 1, 0, 0
 
     def constant(self) -> bool:
-        return self.text is not None and self.pages >= SEVERAL_PAGES
+        return not self.varies and self.pages >= SEVERAL_PAGES
+
+    def like(self, parts: list[Group], **changes: object) -> Group:
+        """A copy with other parts."""
+        out = Group(self.key)
+        for name in ("shared", "varies", "optional", "repeated", "pages", "held", "rest"):
+            setattr(out, name, changes.get(name, getattr(self, name)))
+        out.parts = parts
+        return out
 
     def to_list(self) -> list:
-        """For storing; a text is only compared from then on, so its hash will do."""
-        text = self.text and xxhash.xxh3_64_hexdigest(self.text)
-        return [self.key, text, [part.to_list() for part in self.parts], self.optional, self.repeated, self.pages, self.held, self.rest]
+        return [self.key, [part.to_list() for part in self.parts], sorted(self.shared), self.varies, self.optional, self.repeated, self.pages, self.held, self.rest]
 
     @classmethod
     def from_list(cls, of: list) -> Group:
-        return cls(of[0], of[1], [cls.from_list(part) for part in of[2]], *of[3:])
+        out = cls(of[0])
+        out.parts, out.shared = [cls.from_list(part) for part in of[1]], frozenset(of[2])
+        out.varies, out.optional, out.repeated, out.pages, out.held, out.rest = of[3:]
+        return out
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -93,10 +108,23 @@ def _key(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted(words & (PAGE_WORDS | ARTICLE_WORDS))])
 
 
+def tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and texts in one pass, however broken the page is."""
+    pattern, at = QUOTED, 0
+    while at < len(page):
+        token = pattern.match(page, at)
+        if token:
+            yield token
+            at = token.end()
+        else:
+            pattern = UNQUOTED
+
+
 def parse(page: str) -> Group:
     """The page's block elements and texts; a text holds its line's words with single spaces."""
     root = Group("page")
     open_groups, words = [root], []
+    too_deep: Counter[str] = Counter()
 
     def end_text() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -104,7 +132,7 @@ def parse(page: str) -> Group:
         if text:
             open_groups[-1].parts.append(Group(TEXT, text))
 
-    for token in TOKENS.finditer(page):
+    for token in tokens(page):
         if token["text"]:
             words.append(token["text"])
             continue
@@ -116,12 +144,17 @@ def parse(page: str) -> Group:
         end_text()
         tags = [group.key.split(" ")[0] for group in open_groups]
         if token["end"]:
-            if tag in tags:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif tag in tags:
                 del open_groups[len(tags) - 1 - tags[::-1].index(tag) :]
             continue
         if tags[-1] in SELF_CLOSING.get(tag, ()) or (tags[-1] == "p" and tag in CLOSES_P):
             open_groups.pop()
         group = Group(_key(tag, token["attributes"]))
+        if tag not in EMPTY and len(open_groups) > DEEPEST:
+            too_deep[tag] += 1
+            continue
         open_groups[-1].parts.append(group)
         if tag not in EMPTY:
             open_groups.append(group)
@@ -134,9 +167,16 @@ def merge(a: Group, b: Group, pages: Callable[[int, int], int] = operator.add) -
 
     ``pages`` tells how many pages both have: the sum, or the larger number for groups of the same pages.
     """
-    text = a.text if a.text == b.text else None
-    parts = align(a.parts, b.parts, pages)
-    return Group(a.key, text, parts, a.optional or b.optional, a.repeated or b.repeated, pages(a.pages, b.pages), a.held + b.held, a.rest + b.rest)
+    return a.like(
+        align(a.parts, b.parts, pages),
+        shared=a.shared & b.shared if pages is operator.add else a.shared | b.shared,
+        varies=a.varies or b.varies or a.shared != b.shared,
+        optional=a.optional or b.optional,
+        repeated=a.repeated or b.repeated,
+        pages=pages(a.pages, b.pages),
+        held=a.held + b.held,
+        rest=a.rest + b.rest,
+    )
 
 
 def fold(parts: list[Group]) -> list[Group]:
@@ -183,12 +223,12 @@ def align(a: list[Group], b: list[Group], pages: Callable[[int, int], int] = ope
             out.append(merge(a[i], b[j], pages))
         else:
             only = a[i] if j is None else b[j]
-            out.append(Group(only.key, only.text, only.parts, True, only.repeated, only.pages, only.held, only.rest))
+            out.append(only.like(only.parts, optional=True))
     return fold(out)
 
 
 def folded(group: Group) -> Group:
-    return Group(group.key, group.text, fold([folded(part) for part in group.parts]), held=group.held, rest=group.rest)
+    return group.like(fold([folded(part) for part in group.parts]))
 
 
 def serves_page(key: str) -> bool:
@@ -232,7 +272,7 @@ def holds_main_text(match: Group | None) -> bool:
 def main_texts(page: Group, wrapper: Group) -> list[str]:
     """The texts of a page that its host's wrapper places in the article, in page order."""
     has_slots, in_article = _varies(wrapper), False
-    texts: list[tuple[str, bool, bool]] = []
+    texts: list[tuple[str, bool, int]] = []
 
     def walk(group: Group, pattern: list[Group], inside: bool) -> None:
         nonlocal in_article
@@ -247,12 +287,16 @@ def main_texts(page: Group, wrapper: Group) -> list[str]:
             if match is not None:
                 at = found if match.repeated else found + 1
             if part.key == TEXT:
-                texts.append((part.text, inside, has_slots and match is not None and match.constant()))
+                agreed = has_slots and match is not None and part.shared <= match.shared
+                texts.append((part.text, inside, match.pages if agreed else 0))
             elif (not serves_page(part.key) or (named_only(part.key) and holds_main_text(match))) and (inside or not part.key.startswith("header")):
                 walk(part, match.parts if match else [], inside or not ARTICLE_WORDS.isdisjoint(part.key.split(" ")))
 
     walk(page, wrapper.parts, False)
-    return [text for text, inside, constant in texts if (inside if in_article else not constant)]
+    if not in_article:
+        return [text for text, _, agreeing in texts if agreeing < SEVERAL_PAGES]
+    enough = max(AGREEING_PAGES, NEARLY_ALL * wrapper.pages)
+    return [text for text, inside, agreeing in texts if inside and agreeing < enough]
 
 
 def _merged_by(wrappers: DataFrame, *keys: str) -> DataFrame:
@@ -295,8 +339,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     folder = new_run_dir(spark, "wrappers")
     infer_wrappers(rows).write.parquet(folder)  # read back, their real size decides how they are joined
-    joined = rows.join(spark.read.parquet(folder), "host").select("page_id", "url", "host", "html", "wrapper")
-    schema = joined.drop("html", "wrapper").schema.add("blocks", ArrayType(StringType()))
+    joined = rows.join(spark.read.parquet(folder), "host").select("page_id", "url", "html", "wrapper")
+    schema = joined.drop("html", "wrapper").schema.add("text", "string")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, Group] = {}
@@ -307,29 +351,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                     if len(wrappers) >= 1000:
                         wrappers.clear()
                     wrappers[wrapper] = Group.from_list(json.loads(wrapper))
-                texts.append(main_texts(parse(page.as_py() or ""), wrappers[wrapper]))
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(texts, pa.list_(pa.string()))], schema.names)
-
-    text = F.array_join("blocks", "\n")
-    return without_shared_blocks(joined.mapInArrow(extracted, schema)).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+                texts.append("\n".join(main_texts(parse(page.as_py() or ""), wrappers[wrapper])))
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], schema.names)
 
-
-def without_shared_blocks(pages: DataFrame) -> DataFrame:
-    """Rows of ``host, blocks`` without the blocks that many different pages of the host have. Copies of a page count once."""
-    spark = pages.sparkSession
-    keyed = with_row_keys(pages)
-    hashes = F.array_sort(F.array_distinct(F.transform("blocks", lambda block: F.xxhash64(block))))
-    different = keyed.select("host", hashes.alias("hashes")).where(F.size("hashes") > 0).distinct()
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    counted = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
-    counted = counted.where(F.col("n") >= MANY_OF_FEW_PAGES).join(sizes, "host")
-    folder = new_run_dir(spark, "shared-blocks")
-    counted.where((F.col("n") >= MANY_PAGES) | (2 * F.col("n") >= F.col("pages"))).select("host", "hash").write.parquet(folder)
-
-    shared = keyed.select(ROW_KEY, "host", F.explode(hashes).alias("hash")).join(spark.read.parquet(folder), ["host", "hash"])
-    shared = shared.groupBy(ROW_KEY).agg(F.collect_list("hash").alias("shared"))
-    own = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("shared", F.array().cast("array<bigint>")), F.xxhash64(block)))
-    return keyed.join(shared, ROW_KEY, "left").withColumn("blocks", own).select(*pages.columns)
+    return joined.mapInArrow(extracted, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES, PRODUCT_COLUMNS, STORE_COLUMNS
 from tillwise.operators.cleaning import row_hash
+from tillwise.operators.heavy_keys import mark_known
 
 LABELS = ("payment_method", "channel", "customer_type")
 
@@ -112,7 +113,11 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def checked_sales(
-    clean: DataFrame, store_ids: DataFrame, product_ids: DataFrame, repeated_ids: DataFrame | None = None
+    clean: DataFrame,
+    store_ids: DataFrame,
+    product_ids: DataFrame,
+    repeated_ids: DataFrame | None = None,
+    heavy_products: DataFrame | None = None,
 ) -> DataFrame:
     """Clean sales rows with the sorted codes of every model rule they break.
 
@@ -120,17 +125,14 @@ def checked_sales(
     ``repeated_ids`` (transaction ids on two or more clean rows, flagged ``_dup_id``)
     may be computed upstream, e.g. by ``conflicting_keys`` on the raw rows; by default
     it is counted from ``clean``. The store list is small and is broadcast by the
-    adaptive planner from its real size; the product join and the repeated-id join
-    are planned from run-time sizes too, with skewed partitions split.
+    adaptive planner from its real size. Rows without an id, and those of
+    ``heavy_products`` (see ``operators.heavy_keys``), are spread over all tasks of the
+    joins with repeated ids and products.
     """
     dup = repeated_ids if repeated_ids is not None else repeated_keys(clean, "transaction_id", "_dup_id")
     stores = store_ids.select("store_id", F.lit(True).alias("_store_ok"))
-    products = product_ids.select("product_id", F.lit(True).alias("_product_ok"))
-    df = (
-        clean.join(dup, "transaction_id", "left")
-        .join(stores, "store_id", "left")
-        .join(products, "product_id", "left")
-    )
+    df = mark_known(clean, dup, "transaction_id", "_dup_id").join(stores, "store_id", "left")
+    df = mark_known(df, product_ids, "product_id", "_product_ok", heavy_products)
     long_label = F.lit(False)
     for c in LABELS:
         long_label = long_label | too_long(c, FACT_SALES.widths[c])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.contracts import CLEAN_SALES_COLUMNS, SALES_BUSINESS_COLUMNS
 from tillwise.operators import model
 from tillwise.operators.cleaning import normalize_keys
+from tillwise.operators.heavy_keys import heavy_keys
 from tillwise.operators.reports import usable_sales
 from tillwise.plans import cleaning
 from tillwise.session import join_path, new_run_dir
@@ -69,6 +70,11 @@ class RetailFrames:
         rows = cleaning.nulled_sales(self.raw_sales).where(~F.col("blank"))
         return normalize_keys(rows.select("store_id", "product_id"), ["store_id"])
 
+    @cached_property
+    def heavy_products(self) -> DataFrame:
+        """Products on a large share of all sales; reads one column of the raw rows."""
+        return heavy_keys(self.sales_keys, "product_id")
+
     # dimensions
     @cached_property
     def dim_store(self) -> DataFrame:
@@ -121,7 +127,7 @@ class RetailFrames:
     def sales_checked(self) -> DataFrame:
         """Clean sales (with lineage) and the reasons each breaks the model rules."""
         return model.checked_sales(
-            self.clean_sales, self.accepted_stores, self.accepted_products, self.repeated_transaction_ids
+            self.clean_sales, self.accepted_stores, self.accepted_products, self.repeated_transaction_ids, self.heavy_products
         )
 
     @cached_property

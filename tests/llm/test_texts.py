@@ -90,6 +90,11 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert kept == {n for n in range(30) if n % 2} | {99}
 
 
+def test_a_document_delivered_many_times_is_no_boilerplate(spark):
+    rows = [(1, " ".join(f"word{n}" for n in range(40)), "host")] * 25
+    assert quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).where("kept").count() == 25
+
+
 def test_token_counts_match_the_library(spark, documents, odd_rows, no_rows, tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
     for rows in (documents, odd_rows, no_rows):

@@ -14,15 +14,15 @@ from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
-#: Bounds of what is learned: texts per language, and characters of each.
-SAMPLE_TEXTS = 600
-SAMPLE_CHARS = 400
+#: Labelled texts per language to learn from. They are read whole.
+SAMPLE_TEXTS = 300
 DICTIONARY_BYTES = 110_000
+RUN_WORDS = 3
 LEVEL = 3
 
 _LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -36,12 +36,26 @@ def _joined(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
 
 
+def dictionary_of(texts: list[str]) -> bytes:
+    """Running text of up to ``DICTIONARY_BYTES``: the short runs of words that hold a word not seen before."""
+    seen: set[bytes] = set()
+    kept: list[bytes] = []
+    for text in texts:
+        words = words_of(text)
+        for at in range(0, len(words), RUN_WORDS):
+            run = words[at : at + RUN_WORDS]
+            if not seen.issuperset(run):
+                seen.update(run)
+                kept += run
+    return _joined(kept)[-DICTIONARY_BYTES:]
+
+
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A dictionary per language from up to ``SAMPLE_TEXTS`` different texts, picked by hash.
 
     Rows without a text or a language teach nothing.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().toLocalIterator()}
     if not counts:
@@ -50,11 +64,15 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 20 * SAMPLE_TEXTS / n))))
     rows = rows.withColumn("pick", F.xxhash64("text"))
     rows = rows.where(F.pmod("pick", F.lit(1 << 20)) <= share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "pick"])
-    dictionaries = {}
-    for lang in sorted(counts):
-        picked = rows.where(F.col("lang") == lang).orderBy("pick").limit(SAMPLE_TEXTS).select("text").collect()
-        dictionaries[lang] = _joined([word for row in picked for word in words_of(row["text"])])[-DICTIONARY_BYTES:]
-    return dictionaries
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    picked = rows.withColumn("number", number).where(F.col("number") <= SAMPLE_TEXTS)
+
+    def learned(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("number")
+        return pa.table({"lang": texts["lang"][:1], "words": [dictionary_of(texts["text"].to_pylist())]})
+
+    found = picked.select("lang", "number", "text").groupBy("lang").applyInArrow(learned, "lang string, words binary")
+    return {row["lang"]: bytes(row["words"]) for row in found.collect()}
 
 
 @lru_cache(maxsize=1)

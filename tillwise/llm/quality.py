@@ -81,17 +81,19 @@ def judge(
 ) -> DataFrame:
     """Measures and verdict for every row.
 
-    A line is boilerplate where it stands in more than ``max_documents`` rows of a host. ``kept`` is false for a text that fails the base rules
+    A line is boilerplate where it stands in more than ``max_documents`` documents of a host; rows
+    of one ``doc_id`` are one document. ``kept`` is false for a text that fails the base rules
     (under 20 words, or over 30 % of them repeated), or that without boilerplate has fewer
     than ``min_words`` words or less than ``min_left`` of them. A null text has no words; rows
-    without a host form one host. Equal rows get equal results.
+    without a host form one host, and rows without an id are told apart by their text. Equal
+    rows get equal results.
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text", F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
     lines = rows.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("at", "entry"))
 
-    each = rows.select("host", F.explode(F.array_distinct(_lines(F.col("text"))["line"])).alias("line"))
-    frequent = each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
+    each = rows.select("host", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).alias("document"), F.explode(F.array_distinct(_lines(F.col("text"))["line"])).alias("line"))
+    frequent = each.groupBy("host", "line").agg(F.count_distinct("document").alias("n")).where(F.col("n") > max_documents).select("host", "line")
     folder = new_run_dir(spark, "frequent-lines")
     frequent.write.parquet(folder)  # read back, its real size decides how it is joined
 

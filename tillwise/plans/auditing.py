@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.contracts import LANDING_ORDER, PRODUCT_COLUMNS, SALES_BUSINESS_COLUMNS
 from tillwise.functions.numbers import sign_of_text
 from tillwise.functions.text import null_if_marker, title_case
-from tillwise.operators import audit, validation
+from tillwise.operators import audit, column_rules, near_names, validation
 from tillwise.operators.cleaning import first_copies
 from tillwise.operators.profile import approx_distinct_profile as profile_columns
 from tillwise.plans import cleaning
@@ -177,6 +177,16 @@ def supplier_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audit.supplier_variants(RetailFrames(spark, folder).clean_inventory)
 
 
+def near_matching_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier and product names that are probably misspellings of each other."""
+    return near_names.near_matching_names(RetailFrames(spark, folder).clean_inventory, ["supplier", "product_name"])
+
+
+def inventory_column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inventory columns fix the value of others, exactly or almost."""
+    return column_rules.column_rules(RetailFrames(spark, folder).clean_inventory)
+
+
 def store_namesakes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct store ids sharing a store name and city (merged by the store report)."""
     return audit.namesakes(RetailFrames(spark, folder).dim_store)

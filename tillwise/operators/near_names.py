@@ -16,7 +16,7 @@ MOST_EDITS = 2
 
 def _shortened(name: Column, start: Column) -> Column:
     """The name without one character, for each place from ``start`` on, and that place."""
-    places = F.filter(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda at: (at >= start) & (at <= F.length(name)))
+    places = F.when(start <= F.length(name), F.sequence(start, F.length(name))).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda at: F.struct(F.concat(F.substring(name, 1, at - 1), F.substring(name, at + 1, F.length(name))).alias("name"), at.alias("at")))
 
 
@@ -36,6 +36,8 @@ def near_matching_names(rows: DataFrame, columns: list[str]) -> DataFrame:
     values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), strip_unicode(F.lower(F.col(c))).alias("name")) for c in columns)))
     names = rows.select(values.alias("value")).select("value.*").where(F.col("name").isNotNull())
     names = names.groupBy("column_name", "name").agg(F.count(F.lit(1)).alias("rows"))
+    # Few bytes, but hundreds of forms each: spread them over all cores.
+    names = names.repartition(rows.sparkSession.sparkContext.defaultParallelism, "name")
     forms = names.select("*", F.regexp_replace("name", "[^0-9]", "").alias("digits"), F.explode(shortened_forms(F.col("name"))).alias("form"))
 
     a = forms.withColumnsRenamed({"name": "name_a", "rows": "rows_a"})

@@ -27,13 +27,16 @@ def heavy_keys(rows: DataFrame, column: str, share: float = HEAVY_SHARE) -> Data
     return heavy.select(F.col("entry.item").alias(column))
 
 
-def mark_known(rows: DataFrame, keys: DataFrame, column: str, flag: str, heavy: DataFrame | None = None) -> DataFrame:
+def mark_known(
+    rows: DataFrame, keys: DataFrame, column: str, flag: str, heavy: DataFrame | None = None, spread_by: list[str] | None = None
+) -> DataFrame:
     """Add ``flag``: true where ``keys`` (each value once) holds the row's ``column``, else NULL.
 
     The same as a left join with ``keys``. ``heavy`` are values of ``column`` to keep out of its
-    shuffle, at most some hundreds, as ``heavy_keys`` gives them.
+    shuffle, at most some hundreds, as ``heavy_keys`` gives them. Such rows are dealt by a hash of the
+    columns ``spread_by``, by default all; others need not be read for it.
     """
-    spread = F.concat(F.lit("\u0000"), F.xxhash64(*rows.columns).cast("string"))  # matches no key
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*(spread_by or rows.columns)).cast("string"))  # matches no key
     known = keys.select(F.col(column).alias("_key"), F.lit(True).alias(flag))
     if heavy is None:
         keyed = rows.withColumn("_key", F.coalesce(F.col(column), spread))

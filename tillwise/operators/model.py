@@ -131,8 +131,9 @@ def checked_sales(
     """
     dup = repeated_ids if repeated_ids is not None else repeated_keys(clean, "transaction_id", "_dup_id")
     stores = store_ids.select("store_id", F.lit(True).alias("_store_ok"))
-    df = mark_known(clean, dup, "transaction_id", "_dup_id").join(stores, "store_id", "left")
-    df = mark_known(df, product_ids, "product_id", "_product_ok", heavy_products)
+    content = [c for c in FACT_SALES.column_names if c in clean.columns]
+    df = mark_known(clean, dup, "transaction_id", "_dup_id", spread_by=content).join(stores, "store_id", "left")
+    df = mark_known(df, product_ids, "product_id", "_product_ok", heavy_products, content)
     long_label = F.lit(False)
     for c in LABELS:
         long_label = long_label | too_long(c, FACT_SALES.widths[c])

@@ -96,6 +96,33 @@ def revenue_by_category(usable: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def margin_by_store_category(usable: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost of goods and margin per store and category (NULL its own group), at present unit costs.
+
+    Revenue of products without a known cost is stated apart and left out of cost and margin.
+    Sales are first summed per store, product and price, so a best-seller brings few rows to the join.
+    """
+    sold = usable.groupBy("store_id", "product_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").cast("decimal(20,0)").alias("units"), F.sum("line_revenue").alias("revenue")
+    )
+    joined = sold.join(products.select("product_id", "category", "unit_cost"), "product_id")
+    costed, revenue, cost = F.col("unit_cost").isNotNull(), F.col("revenue"), F.col("units") * F.col("unit_cost")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(REVENUE)
+    sums = joined.groupBy("store_id", "category").agg(
+        F.sum("n").alias("transaction_count"),
+        total(revenue).alias("gross_revenue"),
+        total(F.when(~costed, revenue)).alias("uncosted_revenue"),
+        total(F.when(costed, revenue)).alias("costed_revenue"),
+        total(cost).alias("cost"),
+        F.coalesce(F.sum(F.when(F.col("unit_price") < F.col("unit_cost"), F.col("n"))), F.lit(0)).cast("long").alias("below_cost"),
+    )
+    margin, of = (F.col("costed_revenue") - F.col("cost")).cast(REVENUE), F.col("costed_revenue")
+    share = F.when(of != 0, margin.cast("double") / of.cast("double"))
+    return sums.select(
+        "store_id", "category", "transaction_count", "gross_revenue", "uncosted_revenue", "cost", margin.alias("margin"), share.alias("margin_share"), "below_cost"
+    )
+
+
 def revenue_by_channel(usable: DataFrame) -> DataFrame:
     """Revenue and count per sales channel of the sale (NULL its own group)."""
     return usable.groupBy("channel").agg(

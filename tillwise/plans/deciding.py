@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_sale_date
 from tillwise.functions.numbers import parse_int_text, parse_money_text
-from tillwise.operators import decisions, model
+from tillwise.operators import decisions, forecast, model
 from tillwise.operators.audit import key_conflicts
 from tillwise.operators.cleaning import nullify_tokens
 from tillwise.plans import cleaning
 from tillwise.plans.frames import RetailFrames
-from tillwise.session import new_run_dir
-
-
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    """Rows that a job reads more than once, written to the shared folder."""
-    folder = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+from tillwise.session import stored
 
 
 def average_sale_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +33,21 @@ def negative_quantity_decision_impact(spark: SparkSession, folder: str) -> DataF
 def restock_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Days that each product's stock lasts until its reorder level."""
     f = RetailFrames(spark, folder)
-    daily = _stored(decisions.units_by_day(f.fact), "daily-units")
+    daily = stored(decisions.units_by_day(f.fact), "daily-units")
     conflicts = key_conflicts(f.clean_inventory, "product_id", ["stock_on_hand"]).select("product_id")
     return decisions.restock_plan(f.accepted_products, daily, conflicts)
 
 
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit sales of every product in the next four weeks, and how the same forecast did on the last four."""
+    f = RetailFrames(spark, folder)
+    daily = stored(decisions.units_by_day(f.fact), "daily-units")
+    first, latest = daily.agg(F.min("txn_date"), F.max("txn_date")).first()
+    known = ((latest - first).days + 1) // forecast.PERIOD_DAYS if latest else 0
+    units = stored(forecast.units_by_period(f.accepted_products, daily, latest), "period-units")
+    return forecast.demand_forecast(units, known)
+
+
 def orphan_key_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Known keys that unmatched store and product keys probably misspell."""
     f = RetailFrames(spark, folder)
@@ -73,8 +76,8 @@ def unreadable_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How each month's revenue changed after its report."""
     f = RetailFrames(spark, folder)
-    rows = _stored(f.clean_sales_rows, "landed-sales")
-    ids = _stored(decisions.landings_per_id(rows), "landed-ids")
+    rows = stored(f.clean_sales_rows, "landed-sales")
+    ids = stored(decisions.landings_per_id(rows), "landed-ids")
     repeated = ids.where("id_rows > 1").select("transaction_id", F.lit(True).alias("_dup_id"))
     checked = model.checked_sales(rows, f.accepted_stores, f.accepted_products, repeated)
     valid = checked.where(F.size(F.array_remove("reasons", "duplicate_transaction_id")) == 0)

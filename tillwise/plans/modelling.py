@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES
 from tillwise.operators import model, validation
+from tillwise.operators.outcomes import line_outcomes
+from tillwise.plans import cleaning
 from tillwise.plans.frames import RetailFrames
+from tillwise.session import stored
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +23,15 @@ def fact_rejects_with_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return RetailFrames(spark, folder).rejects
 
 
+def sales_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every line of the sales exports, from blank line to counted revenue."""
+    f = RetailFrames(spark, folder)
+    distinct = stored(cleaning.distinct_sales(f.raw_sales), "distinct-sales")
+    clean = cleaning.standardise_sales(distinct)
+    checked = model.checked_sales(clean, f.accepted_stores, f.accepted_products, heavy_products=f.heavy_products)
+    return line_outcomes(cleaning.nulled_sales(f.raw_sales), distinct, checked)
+
+
 def excluded_sales_count(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales rows with a non-NULL store or product key that no dimension row holds."""
     f = RetailFrames(spark, folder)

@@ -32,6 +32,12 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_category(f.usable, f.accepted_products)
 
 
+def margin_by_store_category(spark: SparkSession, folder: str) -> DataFrame:
+    """What each store earns on each category after the cost of goods, and its sales below cost."""
+    f = RetailFrames(spark, folder)
+    return reports.margin_by_store_category(f.usable, f.accepted_products)
+
+
 def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and count per sales channel."""
     return reports.revenue_by_channel(RetailFrames(spark, folder).usable)

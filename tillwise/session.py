@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins and partition counts at run time
 # from real sizes; UTC keeps landing timestamps and sale dates comparable.
@@ -50,6 +50,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return _made[-1]
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that a job reads more than once, written to the shared folder and read back."""
+    folder = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def remove_run_dirs(spark: SparkSession, since: int = 0) -> None:
     """Delete the intermediate folders of this process, from the ``since``-th on.
 

@@ -208,6 +208,23 @@ def test_shards_are_even_and_stable(spark, odd_rows, no_rows):
     assert sharding.place(no_rows, names).count() == 0
 
 
+def test_shards_are_written_in_files_of_bounded_size(spark, tmp_path, odd_rows):
+    """Half of the made-up rows have no key and so share a shard; the column names clash with inner ones."""
+    rows = spark.range(2000).selectExpr("if(id < 1000, null, id) doc_id", "repeat(cast(id as string), 25) text", "id row", "id _pieces")
+    placed = sharding.place(rows, ["a", "b", "c"])
+    # Spark would write pieces as small as these together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sharding.write_shards(placed, str(tmp_path / "sized"), piece_bytes=10_000)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.schema(placed.schema).parquet(str(tmp_path / "sized"))
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, placed.collect()), key=str)
+    hot = placed.where("doc_id is null").first()["shard"]
+    pieces = {name: len(list((tmp_path / "sized" / f"shard={name}").glob("*.parquet"))) for name in "abc"}
+    assert pieces[hot] == max(pieces.values()) > 1
+    sharding.write_shards(sharding.place(odd_rows, ["a"]), str(tmp_path / "odd"))
+    assert spark.read.parquet(str(tmp_path / "odd")).count() == odd_rows.count()
+
+
 def test_main_text_of_pages(spark):
     """Made-up pages: one host marks its article, the other one does not."""
     marked = "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Head %d</h1><p><b>bold &amp;\n text<br><p>next</article><footer>F</footer>"
@@ -235,6 +252,41 @@ def test_numbers_and_dates_in_usual_groupings_are_replaced():
     assert pseudonyms.pseudonymise("1, 2, 3 and 3.14159265358", b"test")[1] == 0
 
 
+def test_leaks_in_many_items_are_searched_in_blocks(spark, tmp_path, monkeypatch):
+    """Made-up items that all hold one passage: their ids alone fill several blocks."""
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    passage = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(f"i{n:02d}", passage) for n in range(45)], "item_id string, text string")
+    documents = spark.createDataFrame([(1, f"so {passage} go"), (2, "clean")], "doc_id bigint, text string")
+    found = {row["id"]: row for row in decontamination.find_leaks(documents, items).collect()}
+    assert found[1]["items"] == [f"i{n:02d}" for n in range(45)] and found[2]["items"] == []
+
+
+def test_numbers_that_name_nobody_stay():
+    for text in ("a population of 783456123", "ISBN 978-3-16-148410-0", "9783161484100", "ISBN 81-7525-766-0", "978-81-7525-766-5", "order 4111111111111112"):
+        assert pseudonyms.pseudonymise(f"see {text}.", b"test") == (f"see {text}.", 0), text
+    assert pseudonyms.pseudonymise("móvil: 612345678", b"test")[1] == 1
+
+
+def test_digits_of_other_scripts_are_read():
+    """The number is made up."""
+    arabic = "".join(chr(0x660 + int(char)) if char.isdigit() else char for char in "+1 415 555 0123")
+    new, count = pseudonyms.pseudonymise(f"٣ {arabic} x", b"test")
+    latin = pseudonyms.pseudonymise("+1 415 555 0123", b"test")[0]
+    assert count == 1 and new[0] == "٣" and not re.search("[0-9]", new)
+    assert "".join(str(int(char)) if char.isdigit() else char for char in new[2:-2]) == latin
+
+
+def test_keys_of_services_are_replaced():
+    """Every key is made up: the start that names a service, and letters and digits in turn."""
+    rest = "a1B2c3D4e5F6g7H8i9J0" * 20
+    jwt = f"eyJ{rest[:20]}.eyJ{rest[:300]}.{rest[:43]}"
+    for value in ("AKIA" + rest[:16].upper(), "ghp_" + rest[:36], "AIza" + rest[:35], "xoxb-" + rest[:24], "sk_live_" + rest[:24], "sk-" + rest[:48], jwt):
+        new, count = pseudonyms.pseudonymise(f"key={value};", b"test")
+        assert count == 1 and len(new) == len(value) + 5 and value[-10:] not in new and value[:3] in new, value
+    assert pseudonyms.pseudonymise("the sk-learn package has 2 parts", b"test")[1] == 0
+
+
 def test_repeated_and_unnamed_rows_keep_one_copy(spark, tmp_path):
     """Made-up rows: one delivered three times, and near copies and a benchmark passage without an id."""
     text = " ".join(f"w{n}" for n in range(60))

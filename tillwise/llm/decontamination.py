@@ -141,7 +141,7 @@ def _merged(first: np.ndarray, last: np.ndarray) -> list[dict]:
     return [{"start": int(a), "end": int(b) + 1} for a, b in zip(first[new], reach[np.r_[new[1:] - 1, len(reach) - 1]], strict=True)]
 
 
-def _search_block(index: DataFrame, phrases: dict[tuple[bytes, ...], list[str]], within: int | None) -> DataFrame:
+def _search_block(index: DataFrame, phrases: dict[tuple[bytes, ...], dict[str, None]], within: int | None) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast(phrases)
     id_type = index.schema["ids"].dataType.elementType.simpleString()
     schema = StructType.fromDDL(
@@ -189,12 +189,12 @@ def search(
 
     An item is found where a window of its words occurs as an exact phrase or, with
     ``within``, where all of the window's words lie at most so many words from its rarest
-    one. Items are read in blocks of bounded size; the index is searched once for each.
+    one. Items are read in blocks of a bounded number of words and ids; the index is searched once for each.
     Items without an id count as the empty id; items without words are never found.
     """
     spark = index.sparkSession
     folder = new_run_dir(spark, "phrase-matches")
-    phrases: dict[tuple[bytes, ...], list[str]] = {}
+    phrases: dict[tuple[bytes, ...], dict[str, None]] = {}
     size, blocks = 0, 0
 
     def flush() -> None:
@@ -202,10 +202,9 @@ def search(
 
     for key, text in items.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         for phrase in windows_of(words_of((text or "").encode()), window):
-            of = phrases.setdefault(phrase, [])
-            size += len(phrase) * (not of)
-            if (key or "") not in of:
-                of.append(key or "")
+            of = phrases.setdefault(phrase, {})
+            size += len(phrase) * (not of) + ((key or "") not in of)
+            of[key or ""] = None
         if size >= BLOCK_WORDS:
             flush()
             phrases, size, blocks = {}, 0, blocks + 1

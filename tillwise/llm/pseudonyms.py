@@ -39,21 +39,29 @@ NUMBER_ALONE = re.compile(NUMBER, re.VERBOSE)
 #: What stays in front of a pseudonym: the country code or the trunk 0.
 PREFIX = re.compile(rf"(?:\+|00)\ ?(?:{CODES})(?:\ ?\(0\))?|\+\d{{1,3}}|\(?0|1(?=\D?\(?[2-9]\d\d\)?\D?[2-9]\d\d\D?\d{{4}}$)|", re.VERBOSE)
 
+#: How the keys of widely used services begin; the rest of a key is random.
+KEY_STARTS = r"AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|[rs]k_test_|sk-|hf_|npm_"
+
 PERSONAL = re.compile(
     rf"""
+    (?<![\w.-])(?P<key>(?:{KEY_STARTS})[\w-]{{16,255}}|eyJ[\w-]{{10,}}\.eyJ[\w-]{{10,}}\.[\w-]{{10,}})(?![\w-])|
     (?<![\w.+-])(?P<email>[\w.+-]*\w)(?=@[\w-]+(?:\.[\w-]+)+)
   | (?<![\w.])(?P<secret>[0-9a-f]{{16,128}}|[0-9A-F]{{16,128}})(?!\w)
   | (?<![\w.])(?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
   | (?<![\w.-])(?P<day>\d{{4}}-\d\d?-\d\d?|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w-])
   | (?<![\w.-])(?P<ssn>\d{{3}}-\d\d-\d{{4}})(?![\w-])
   | (?<!\w)(?P<iban>[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)(?!\w)
-  | (?<!\w)(?<!\d[.,])(?!\d{{4}}(?:[ -]\d{{4}}){{2}}[ -]\d)(?P<phone>{NUMBER}|(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}})(?!\w)
+  | (?<!\w)(?<!\d[.,-])(?!\d{{4}}(?:[ -]\d{{4}}){{2}}[ -]\d)(?P<phone>{NUMBER}|(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}})(?!\w|-\d)
   | (?<![\w.])(?P<card>\d(?:[ -]?\d){{11,18}})(?!\w)
     """,
     re.VERBOSE,
 )
 #: Every format holds one of these; texts without them need no closer look.
-HINT = re.compile(r"[0-9@]")
+HINT = re.compile(r"[\d@]")
+#: A digit of another script, such as Arabic or Devanagari.
+OTHER_DIGIT = re.compile(r"(?![0-9])\d")
+#: Nine digits in a row may count anything; they are a phone number after one of these words.
+PHONE_WORDS = re.compile(r"(?:phone|mobile|call|text|fax|tel|tel[ée]fono|m[óo]vil|ll[aá]m\w*|whatsapp|handy|t[ée]l[ée]phone|portable)\W{1,4}$", re.IGNORECASE)
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -95,10 +103,15 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def is_book_number(digits: str) -> bool:
+    """Whether these are the 13 digits of an ISBN with its check digit."""
+    return len(digits) == 13 and digits[:3] in ("978", "979") and sum(int(digit) * (1 + 2 * (at % 2)) for at, digit in enumerate(digits)) % 10 == 0
+
+
 def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1]:
-        return permute_text(text, key, DIGITS)
+    if check_digit(digits[:-1]) != digits[-1] or is_book_number(digits):
+        return text
     body = permute_text(text[:-1], key, DIGITS)
     return body + check_digit(re.sub(r"\D", "", body))
 
@@ -156,7 +169,15 @@ def _secret(text: str, key: bytes) -> str:
     return permute_text(text.lower(), key, HEX).upper() if text.isupper() else permute_text(text, key, HEX)
 
 
+def _key(text: str, key: bytes) -> str:
+    """Keep what names the service, and permute the rest in parts of bounded size."""
+    start = re.match(f"{KEY_STARTS}|eyJ", text)[0]
+    parts = (text[at : at + 64] for at in range(len(start), len(text), 64))
+    return start + "".join(permute_text(part, key, DIGITS, LOWER, UPPER) for part in parts)
+
+
 FORMATS = {
+    "key": _key,
     "email": lambda text, key: permute_text(text, key, DIGITS, LOWER, UPPER),
     "secret": _secret,
     "ip": _ip,
@@ -169,18 +190,35 @@ FORMATS = {
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many values were replaced."""
+    """The text with pseudonyms, and how many values were replaced.
+
+    Digits of any script count as such: a value and its pseudonym are the same in each.
+    """
     if not HINT.search(text):
         return text, 0
     replaced = 0
+    latin = text if text.isascii() else OTHER_DIGIT.sub(lambda digit: str(int(digit[0])), text)
 
     def new(match: re.Match) -> str:
         nonlocal replaced
-        value = FORMATS[match.lastgroup](match[0], hashlib.blake2b(match.lastgroup.encode(), key=key, digest_size=32).digest())
-        replaced += value != match[0]
+        kind, old, start = match.lastgroup, match[0], match.start()
+        written = text[start : match.end()]
+        if kind == "phone" and len(old) == 9 and old.isdigit() and old[0] != "0" and not PHONE_WORDS.search(latin, max(0, start - 20), start):
+            return written
+        value = FORMATS[kind](old, hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest())
+        if value == old:
+            return written
+        replaced += 1
+        if other := OTHER_DIGIT.search(written):
+            zero = ord(other[0]) - int(other[0])
+            value = re.sub("[0-9]", lambda digit: chr(zero + int(digit[0])), value)
         return value
 
-    return PERSONAL.sub(new, text), replaced
+    found, end = [], 0
+    for match in PERSONAL.finditer(latin):
+        found += [text[end : match.start()], new(match)]
+        end = match.end()
+    return "".join([*found, text[end:]]), replaced
 
 
 def protect(documents: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:

@@ -17,6 +17,7 @@ from tillwise.session import new_run_dir
 
 #: A prime, about a hundred times as many slots as there may be shards.
 TABLE_SIZE = 65_537
+PIECE_BYTES = 256 << 20
 
 
 def fill_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
@@ -51,10 +52,17 @@ def place(rows: DataFrame, shards: list[str], key_col: str = "doc_id", size: int
     return rows.drop("shard").withColumn("slot", slot).join(F.broadcast(slots), "slot").select(*rows.drop("slot", "shard").columns, "slot", "shard")
 
 
-def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> None:
-    """Write each shard to a folder of its own, in several files so that no task holds a whole shard."""
-    piece = F.pmod(F.xxhash64(*placed.columns), F.lit(files_per_shard))
-    placed.repartition("shard", piece).write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str, piece_bytes: int = PIECE_BYTES) -> None:
+    """Write each shard to a folder of its own, in files of about ``piece_bytes`` of text and other values.
+
+    A shard's files follow its size, so neither a large corpus nor a shard with a frequent key
+    fills one task. The rows are read once more for their sizes.
+    """
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in placed.columns), F.lit(0)).cast("long")
+    pieces = placed.groupBy("shard").agg(F.ceil((F.sum(size) + 1) / piece_bytes).cast("int").alias("_pieces"))  # one row a shard
+    rows = placed.select("shard", F.struct(*placed.columns).alias("row")).join(F.broadcast(pieces), "shard")
+    dealt = rows.repartition("shard", F.pmod(F.xxhash64("row"), F.col("_pieces")))
+    dealt.select("row.*").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:

@@ -38,6 +38,15 @@ def test_near_names_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(expected) > 50 and {tuple(row) for row in found} == expected
 
 
+def test_the_forms_of_names_are_not_broadcast(spark):
+    """Long names have thousands of forms each, so these take far more memory than the names."""
+    names = spark.range(20).selectExpr("concat('wheat loaf, sliced ', char(97 + id)) as product_name")
+    found = near_matching_names(names, ["product_name"])
+    assert found.count() == 20 * 19 / 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[form#", plan) and not re.search(r"BroadcastHashJoin \[[^]]*form#", plan)
+
+
 def all_rules(rows, names):
     rows, out = set(rows), {}
     for size in range(1, len(names)):

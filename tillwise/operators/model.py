@@ -118,6 +118,7 @@ def checked_sales(
     product_ids: DataFrame,
     repeated_ids: DataFrame | None = None,
     heavy_products: DataFrame | None = None,
+    unknown_products: DataFrame | None = None,
 ) -> DataFrame:
     """Clean sales rows with the sorted codes of every model rule they break.
 
@@ -127,13 +128,20 @@ def checked_sales(
     it is counted from ``clean``. The store list is small and is broadcast by the
     adaptive planner from its real size. Rows without an id, and those of
     ``heavy_products`` (see ``operators.heavy_keys``), are spread over all tasks of the
-    joins with repeated ids and products.
+    joins with repeated ids and products. ``unknown_products`` may name the sold products
+    that ``product_ids`` lacks, each once: they are far fewer, so rows need not be shuffled
+    to meet them.
     """
     dup = repeated_ids if repeated_ids is not None else repeated_keys(clean, "transaction_id", "_dup_id")
     stores = store_ids.select("store_id", F.lit(True).alias("_store_ok"))
     content = [c for c in FACT_SALES.column_names if c in clean.columns]
     df = mark_known(clean, dup, "transaction_id", "_dup_id", spread_by=content).join(stores, "store_id", "left")
-    df = mark_known(df, product_ids, "product_id", "_product_ok", heavy_products, content)
+    if unknown_products is None:
+        df = mark_known(df, product_ids, "product_id", "_product_ok", heavy_products, content)
+        unknown_product = F.col("product_id").isNotNull() & F.col("_product_ok").isNull()
+    else:
+        df = mark_known(df, unknown_products, "product_id", "_unknown", heavy_products, content)
+        unknown_product = F.col("_unknown")
     long_label = F.lit(False)
     for c in LABELS:
         long_label = long_label | too_long(c, FACT_SALES.widths[c])
@@ -146,7 +154,7 @@ def checked_sales(
         ("null_store_id", sid.isNull()),
         ("null_transaction_id", tid.isNull()),
         ("null_txn_date", F.col("txn_date").isNull()),
-        ("unknown_product_id", pid.isNotNull() & F.col("_product_ok").isNull()),
+        ("unknown_product_id", unknown_product),
         ("unknown_store_id", sid.isNotNull() & F.col("_store_ok").isNull()),
     ]
     keep = [c for c in clean.columns]

@@ -1,7 +1,8 @@
 """The chain of lazily built DataFrames from raw tables to the checked fact.
 
-Jobs pick the frames they need; nothing runs until a job acts. Each frame is a
-plan, not data, so two jobs built from one ``RetailFrames`` share code, not work.
+Jobs pick the frames they need. A frame is a plan, not data, so two jobs built from one
+``RetailFrames`` share code, not work. Only the few keys that break a rule are stored
+when the checked sales are first asked for.
 """
 
 from __future__ import annotations
@@ -17,10 +18,28 @@ from tillwise.operators.cleaning import normalize_keys
 from tillwise.operators.heavy_keys import heavy_keys
 from tillwise.operators.reports import usable_sales
 from tillwise.plans import cleaning
-from tillwise.session import join_path, new_run_dir
+from tillwise.session import join_path, new_run_dir, stored
 from tillwise.sources.raw import read_raw
 
 
+def checked_by_faults(
+    clean: DataFrame, stores: DataFrame, products: DataFrame, sold: DataFrame, repeated_ids: DataFrame, heavy_products: DataFrame
+) -> DataFrame:
+    """``model.checked_sales`` with the faulty keys found and stored first.
+
+    ``sold`` holds the product ids of the sales, repeats allowed. Repeated transaction ids and
+    unknown products are few. Read from a table, their size is known when Spark plans the
+    joins, so it sends them to the sales instead of shuffling every sale to its keys.
+    """
+    ids = sold.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # Not an anti join: Spark would run that before removing repeats, on every sale.
+    known = products.select("product_id", F.lit(True).alias("_known"))
+    unknown = ids.join(known, "product_id", "left").where(F.col("_known").isNull()).select("product_id")
+    return model.checked_sales(
+        clean, stores, products, stored(repeated_ids, "repeated-ids"), heavy_products, stored(unknown, "unknown-products")
+    )
+
+
 class RetailFrames:
     """Raw, clean, dimension and fact DataFrames for the raw tables in ``folder``.
 
@@ -126,8 +145,8 @@ class RetailFrames:
     @cached_property
     def sales_checked(self) -> DataFrame:
         """Clean sales (with lineage) and the reasons each breaks the model rules."""
-        return model.checked_sales(
-            self.clean_sales, self.accepted_stores, self.accepted_products, self.repeated_transaction_ids, self.heavy_products
+        return checked_by_faults(
+            self.clean_sales, self.accepted_stores, self.accepted_products, self.sales_keys, self.repeated_transaction_ids, self.heavy_products
         )
 
     @cached_property

@@ -9,7 +9,7 @@ from tillwise.contracts import DIM_PRODUCT, DIM_STORE, FACT_SALES
 from tillwise.operators import model, validation
 from tillwise.operators.outcomes import line_outcomes
 from tillwise.plans import cleaning
-from tillwise.plans.frames import RetailFrames
+from tillwise.plans.frames import RetailFrames, checked_by_faults
 from tillwise.session import stored
 
 
@@ -28,7 +28,8 @@ def sales_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     f = RetailFrames(spark, folder)
     distinct = stored(cleaning.distinct_sales(f.raw_sales), "distinct-sales")
     clean = cleaning.standardise_sales(distinct)
-    checked = model.checked_sales(clean, f.accepted_stores, f.accepted_products, heavy_products=f.heavy_products)
+    repeated = model.repeated_keys(distinct, "transaction_id", "_dup_id")
+    checked = checked_by_faults(clean, f.accepted_stores, f.accepted_products, distinct, repeated, f.heavy_products)
     return line_outcomes(cleaning.nulled_sales(f.raw_sales), distinct, checked)
 
 

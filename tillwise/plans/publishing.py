@@ -40,7 +40,7 @@ from tillwise.contracts import (
 from tillwise.operators import model, reports, validation
 from tillwise.operators.audit import duplicate_key_rows, null_counts
 from tillwise.operators.heavy_keys import heavy_keys
-from tillwise.plans.frames import RetailFrames
+from tillwise.plans.frames import RetailFrames, checked_by_faults
 from tillwise.session import join_path, new_run_dir
 from tillwise.sources.catalog import create_tables, describe_tables
 from tillwise.sources.exports import read_csv_export_text, retype, write_csv_export
@@ -232,9 +232,8 @@ def check_model(f: RetailFrames, folder: str) -> CheckedModel:
     stores = spark.read.parquet(join_path(folder, "stores"))
     products = spark.read.parquet(join_path(folder, "products"))
     clean = f.stored_clean_sales
-    sales = model.checked_sales(
-        clean, model.accepted(stores), model.accepted(products), heavy_products=heavy_keys(clean, "product_id")
-    )
+    repeated = model.repeated_keys(clean, "transaction_id", "_dup_id")
+    sales = checked_by_faults(clean, model.accepted(stores), model.accepted(products), clean, repeated, heavy_keys(clean, "product_id"))
     sales.write.mode("overwrite").parquet(join_path(folder, "sales"))
     checked = CheckedModel(spark, folder)
     summary = model.violation_summary(checked.read("sales"), stores, products)

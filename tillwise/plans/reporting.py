@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import reports
 from tillwise.operators.audit import key_conflicts
 from tillwise.plans.frames import RetailFrames
+from tillwise.session import stored
 
 
 def usable_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,6 +148,8 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the store, category and channel reports add up to the same usable totals."""
     f = RetailFrames(spark, folder)
+    usable = stored(f.usable.select("store_id", "product_id", "channel", "line_revenue"), "usable")  # read four times
+
     def figures(df: DataFrame, prefix: str, count: F.Column, revenue: F.Column) -> DataFrame:
         return df.agg(count.cast("bigint").alias("n"), revenue.cast(reports.REVENUE).alias("r")).select(
             F.lit(prefix).alias("source"), "n", "r"
@@ -155,10 +158,10 @@ def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
     n_rows, revenue = F.count(F.lit(1)), F.coalesce(F.sum("line_revenue"), F.lit(0))
     n_sum, r_sum = F.coalesce(F.sum("transaction_count"), F.lit(0)), F.coalesce(F.sum("gross_revenue"), F.lit(0))
     parts = (
-        figures(f.usable, "usable", n_rows, revenue)
-        .unionByName(figures(reports.revenue_by_store(f.usable, f.accepted_stores), "store", n_sum, r_sum))
-        .unionByName(figures(reports.revenue_by_category(f.usable, f.accepted_products), "category", n_sum, r_sum))
-        .unionByName(figures(reports.revenue_by_channel(f.usable), "channel", n_sum, r_sum))
+        figures(usable, "usable", n_rows, revenue)
+        .unionByName(figures(reports.revenue_by_store(usable, f.accepted_stores), "store", n_sum, r_sum))
+        .unionByName(figures(reports.revenue_by_category(usable, f.accepted_products), "category", n_sum, r_sum))
+        .unionByName(figures(reports.revenue_by_channel(usable), "channel", n_sum, r_sum))
     )
     # four one-row results folded into one row by a single aggregate
     pick = {}
@@ -208,7 +211,9 @@ def overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     category; ``measure`` names a headline figure.
     """
     f = RetailFrames(spark, folder)
-    head = reports.sales_overview(f.fact)
+    fact = stored(f.fact.select("store_id", "product_id", "quantity", "unit_price", "flag_negative_quantity"), "fact")  # read three times
+    usable = fact.where(reports.usable_condition()).withColumn("line_revenue", reports.line_revenue())
+    head = reports.sales_overview(fact)
     headline = head.select(
         F.lit("headline").alias("section"),
         F.lit(None).cast("string").alias("label"),
@@ -217,7 +222,7 @@ def overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         F.col("total_revenue").alias("gross_revenue"),
         F.col("incomplete_share"),
     )
-    store = reports.revenue_by_store(f.usable, f.accepted_stores).select(
+    store = reports.revenue_by_store(usable, f.accepted_stores).select(
         F.lit("store").alias("section"),
         F.concat_ws(", ", "store_name", "city").alias("label"),
         "transaction_count",
@@ -225,7 +230,7 @@ def overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         "gross_revenue",
         F.lit(None).cast("double").alias("incomplete_share"),
     )
-    category = reports.revenue_by_category(f.usable, f.accepted_products).select(
+    category = reports.revenue_by_category(usable, f.accepted_products).select(
         F.lit("category").alias("section"),
         F.col("category").alias("label"),
         "transaction_count",

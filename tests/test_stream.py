@@ -106,3 +106,19 @@ def test_very_long_negative_quantities_are_counted_by_both_ledgers(stream, spark
     ledger = cleaning_ledger(frames).first()
     assert frames.clean_sales.where("flag_negative_quantity").count() == ledger["negative_rows"] == 3
     assert ingest.ledger_total().first() == ledger
+
+
+def test_the_state_has_one_part_for_each_core(stream, spark, tmp_path):
+    """However many tasks other shuffles have, since each batch opens and saves every part."""
+    ingest, land = stream
+    tasks, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, str(cores + 3))
+    try:
+        land([sale(2, 1), sale(3, 2)])
+        assert spark.conf.get(tasks) == str(cores + 3)
+    finally:
+        spark.conf.set(tasks, before)
+    parts = [path.name for path in (tmp_path / "out" / "_checkpoint" / "state" / "0").iterdir() if path.name.isdigit()]
+    assert len(parts) == cores
+    assert lines(ingest.clean_sales()) == [("a.csv", 2), ("a.csv", 3)]

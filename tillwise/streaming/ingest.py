@@ -89,6 +89,8 @@ class SalesIngest:
 
     ``store_ids`` and ``product_ids`` (accepted dimension keys, one row each) enable
     the incremental fact append; without them only the clean tables are kept.
+    ``state_partitions`` splits the state of the distinct rows, by default one part for each
+    core. Every batch opens and saves each part, and a checkpoint keeps the number it began with.
     """
 
     spark: SparkSession
@@ -98,6 +100,7 @@ class SalesIngest:
     store_ids: DataFrame | None = None
     product_ids: DataFrame | None = None
     on_step: Callable[[int, str], None] | None = None
+    state_partitions: int | None = None
 
     def path(self, table: str) -> str:
         return join_path(self.output, table)
@@ -328,8 +331,14 @@ class SalesIngest:
             .option("maxFilesPerTrigger", self.files_per_trigger)
             .parquet(self.landing)
         )
-        before = {key: self.spark.conf.get(key, None) for key in STATE_CONF}
-        for key, value in STATE_CONF.items():
+        partitions = "spark.sql.shuffle.partitions"
+        conf = STATE_CONF | {
+            partitions: str(self.state_partitions or self.spark.sparkContext.defaultParallelism),
+            # The other jobs of a batch are split as they were.
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": self.spark.conf.get(partitions),
+        }
+        before = {key: self.spark.conf.get(key, None) for key in conf}
+        for key, value in conf.items():
             self.spark.conf.set(key, value)
         try:
             query = (

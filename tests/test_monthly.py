@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.contracts import FACT_SALES
 from tillwise.operators.differences import table_changes
@@ -39,6 +40,19 @@ def test_only_changed_months_are_written(spark, frame, tmp_path):
     assert list(map(tuple, fact.read().collect())) == SECOND[1:2]
 
 
+def test_a_refresh_computes_the_fact_once(spark, frame, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(quantity):
+        computed.add(1)
+        return quantity
+
+    counted = F.udf(count, "int").asNondeterministic()
+    fact = MonthlyFact(spark, str(tmp_path))
+    fact.refresh(frame(FIRST).withColumn("quantity", counted("quantity")))
+    assert computed.value == fact.read().count() == len(FIRST)
+
+
 def test_a_stopped_refresh_leaves_the_earlier_version(spark, frame, tmp_path, monkeypatch):
     from tillwise.plans import monthly
 

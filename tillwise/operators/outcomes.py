@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.contracts import LANDING_ORDER, SALES_BUSINESS_COLUMNS
 from tillwise.operators.cleaning import row_hash
 from tillwise.operators.model import reasons_column
+from tillwise.operators.repeats import marks, split_by_marks
 from tillwise.operators.reports import usable_condition
 
 def _outcome(rows: DataFrame, outcome: Column, reasons: Column | None = None) -> DataFrame:
@@ -37,7 +38,8 @@ def repeated_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     same = F.col("_h") == F.col("_hash")
     for c in content:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    copies = lines.select(*content, line.alias("line"), row_hash(content).alias("_h")).join(kept, same)
+    _, repeating = split_by_marks(lines, content, marks(kept.select(F.col("_hash").alias("hash"))))
+    copies = repeating.select(*content, line.alias("line"), row_hash(content).alias("_h")).join(kept, same)
     # A content's own first line is no repeat, but further rows under its very name are.
     names = copies.groupBy("_h", "line", "kept").agg(F.count("*").alias("n"))
     repeats = names.withColumn("n", F.col("n") - (F.col("line") == F.col("kept")).cast("int")).where("n > 0")

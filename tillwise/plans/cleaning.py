@@ -1,8 +1,8 @@
 """Cleaning of the three raw exports into typed, standardised tables.
 
 Stores and inventory keep one row per raw row. Sales drop blank rows, then exact
-repeats (first landed copy kept), then are typed and standardised. The only shuffle
-in the sales cleaning is the de-duplicating aggregate.
+repeats (first landed copy kept), then are typed and standardised. The sales cleaning
+shuffles a hash of each row, and whole rows only where they may repeat.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from tillwise.operators.cleaning import (
     nullify_tokens,
     parse_dates,
 )
+from tillwise.operators.repeats import repeat_marks, split_by_marks
+from tillwise.session import stored
 
 LABEL_COLUMNS = ("payment_method", "channel", "customer_type")
 # Whole-value fixes applied after title case: the wallet brand is spelt GCash.
@@ -66,10 +68,13 @@ def nulled_sales(raw: DataFrame) -> DataFrame:
 def distinct_sales(raw: DataFrame) -> DataFrame:
     """One row per distinct non-blank business row, with its first landed copy and ``copies``.
 
-    The business columns are still raw text (markers made NULL).
+    The business columns are still raw text (markers made NULL). Only rows that may have a
+    repeat are shuffled; which ones these are is found first and stored.
     """
     df = nulled_sales(raw).where(~F.col("blank"))
-    return first_copies(df, list(SALES_BUSINESS_COLUMNS), list(LANDING_ORDER))
+    columns, order = list(SALES_BUSINESS_COLUMNS), list(LANDING_ORDER)
+    single, others = split_by_marks(df, columns, stored(repeat_marks(df, columns), "repeated-rows"))
+    return single.select(*columns, *order, F.lit(1).cast("long").alias("copies")).unionByName(first_copies(others, columns, order))
 
 
 def standardise_sales(df: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ from tillwise.contracts import (
 from tillwise.operators import model, reports, validation
 from tillwise.operators.audit import duplicate_key_rows, null_counts
 from tillwise.operators.heavy_keys import heavy_keys
+from tillwise.operators.repeats import rows_with_keys
 from tillwise.plans.frames import RetailFrames, checked_by_faults
 from tillwise.session import join_path, new_run_dir
 from tillwise.sources.catalog import create_tables, describe_tables
@@ -691,8 +692,9 @@ def repair_until_reconciled(
             rounds.append((number, source_rows, loaded_rows, 0, 0))
             break
         keys = differing.withColumnRenamed(key, "_k")
-        in_keys_src = source.join(keys, source[key].eqNullSafe(keys["_k"]), "left_semi")
-        in_keys_tgt = target.join(keys, target[key].eqNullSafe(keys["_k"]), "left_semi")
+        in_keys_src, in_keys_tgt = (
+            near.join(keys, near[key].eqNullSafe(keys["_k"]), "left_semi") for _, near in (rows_with_keys(side, differing, key) for side in (source, target))
+        )
         lost = in_keys_src.select(*target.columns).exceptAll(in_keys_tgt.select(*target.columns))
         appended = append_through(lost, target_path, "_lost")
         differing.unpersist()

@@ -61,9 +61,10 @@ def read_export_csv(spark: SparkSession, path: str, table: str, skip_malformed:
     # A file is read by one task, in order, so ids within a file are consecutive.
     lineage = F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("exported_at")
     rows = read_csv_records(spark, path, skip_malformed, *lineage, F.monotonically_increasing_id().alias("_id"))
+    # One row for each file.
     first = rows.groupBy("source_file").agg(F.min("_id").alias("_first"))
     number = (F.col("_id") - F.col("_first") + 2).cast("int")
-    return rows.where(well_formed).join(first, "source_file").withColumn("line_number", number).drop("_id", "_first", MALFORMED)
+    return rows.where(well_formed).join(F.broadcast(first), "source_file").withColumn("line_number", number).drop("_id", "_first", MALFORMED)
 
 
 def malformed_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillwise.contracts import RAW_SCHEMAS
 from tillwise.operators import repeats
 from tillwise.operators.cleaning import row_hash
+from tillwise.operators.validation import orphan_rows
 from tillwise.plans import cleaning
 
 
@@ -38,3 +39,16 @@ def test_every_bit_of_a_word_can_be_set(spark):
     marked = repeats.marks(rows.select(row_hash(["id"]).alias("hash")))
     others, found = repeats.split_by_marks(rows, ["id"], marked)
     assert others.count() == 0 and found.count() == 2000
+
+
+def test_a_join_with_few_keys_keeps_every_row(spark):
+    rows = spark.createDataFrame([(f"K{n % 50}" if n % 7 else None, n) for n in range(300)], "k string, n int")
+    few = spark.createDataFrame([("K1", "x"), ("K3", None), (None, "y"), ("K99", "z")], "k string, v string")
+    joined = repeats.left_join_few(rows, few, "k").select("k", "n", "v")
+    assert sorted(joined.collect(), key=str) == sorted(rows.join(few, "k", "left").select("k", "n", "v").collect(), key=str)
+
+
+def test_orphans_have_no_key_or_an_unknown_one(spark):
+    rows = spark.createDataFrame([("P1", 1), ("P2", 2), (None, 3), ("P2", 4), ("P3", 5)], "product_id string, n int")
+    known = spark.createDataFrame([("P1",), ("P3",), (None,), ("P1",)], "product_id string")
+    assert sorted(row["n"] for row in orphan_rows(rows, known, "product_id", ["n"]).collect()) == [2, 3, 4]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.contracts import TableContract
+from tillwise.operators.repeats import rows_with_keys
 
 
 def check_primary_key(df: DataFrame, key: str, table: str) -> DataFrame:
@@ -66,9 +67,15 @@ def table_counts(tables: dict[str, DataFrame], name_col: str = "tbl") -> DataFra
 
 
 def orphan_rows(fact: DataFrame, dim: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
-    """Rows of ``fact`` whose key is NULL or matches no dimension key (an anti join)."""
+    """Rows of ``fact`` whose key is NULL or matches no dimension key.
+
+    The few keys without a dimension row are found first, so only rows that may have one are shuffled.
+    """
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    return fact.join(keys, key, "left_anti").select(*columns)
+    known = keys.withColumn("_known", F.lit(True))
+    unknown = fact.select(key).distinct().join(known, key, "left").where(F.col("_known").isNull()).select(key)
+    _, found = rows_with_keys(fact, unknown, key)
+    return found.join(keys, key, "left_anti").select(*columns)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "row_count") -> DataFrame:

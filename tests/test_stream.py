@@ -122,3 +122,17 @@ def test_the_state_has_one_part_for_each_core(stream, spark, tmp_path):
     parts = [path.name for path in (tmp_path / "out" / "_checkpoint" / "state" / "0").iterdir() if path.name.isdigit()]
     assert len(parts) == cores
     assert lines(ingest.clean_sales()) == [("a.csv", 2), ("a.csv", 3)]
+
+
+def test_the_state_holds_hashes_instead_of_texts(stream, spark, tmp_path):
+    """Values of a fixed width are aggregated by hashing; texts made Spark sort each batch."""
+    ingest, _ = stream
+    ingest.landing = str(tmp_path / "export files %41")
+    seen, process = [], ingest.process_batch
+    ingest.process_batch = lambda batch, n: (seen.append(dict(batch.dtypes)), process(batch, n)) and None
+    for rows in ([sale(3, 1), sale(2, 1), sale(4, None)], [sale(2, 1, file="b.csv", day=3), sale(3, 2, file="b.csv", day=3)]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["sales_transactions"]).coalesce(1).write.mode("append").parquet(ingest.landing)
+        ingest.run()
+    assert len(seen) == 2 and [name for name, kind in seen[0].items() if kind == "string"] == ["file"]
+    assert lines(ingest.clean_sales()) == [("a.csv", 2), ("b.csv", 3)]
+    assert ingest.ledger_total().first().asDict() == {"raw_rows": 5, "blank_rows": 1, "duplicate_rows": 2, "clean_rows": 2, "negative_rows": 0}
